@@ -62,9 +62,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.10g}")
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(f"{float(v):.12g}")
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
