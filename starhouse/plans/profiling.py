@@ -337,3 +337,65 @@ STAR_FOREIGN_KEYS_SQL = f"WITH {_STAR_CTE} " + "\nUNION ALL\n".join([
     _orphans_sql("start_time", "songplays", "start_time", "time_", "start_time"),
     _orphans_sql("songs.artist_id", "songs", "artist_id", "artists", "artist_id"),
 ])
+
+
+# ---------------------------------------------------------------- sketches for dashboards
+
+def daily_listeners_approx(log: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+    """Per UTC day with a play: approximate distinct listeners (HyperLogLog++) and
+    the exact number of plays.
+
+    HLL registers merge map-side, so each task ships a fixed-size sketch per day
+    instead of its listener ids.  ``relative_sd`` 0.01 keeps a 5% error five
+    standard deviations away.
+    """
+    from starhouse.functions.timeparts import epoch_ms_to_second
+    p = music.unique_plays(log)
+    day = F.to_date(epoch_ms_to_second("ts")).alias("day")
+    return p.groupBy(day).agg(F.approx_count_distinct("userId", relative_sd).cast("bigint").alias("listeners"),
+                              F.count(F.lit(1)).cast("bigint").alias("plays"))
+
+
+def play_length_quantiles_approx(log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per level: exact plays and approximate quartiles and 99th percentile of length.
+
+    ``percentile_approx`` keeps a bounded quantile summary per task; with
+    ``accuracy`` 10000 the rank error is at most 1/10000, inside the 0.005 bound.
+    """
+    p = music.unique_plays(log)
+    q = F.percentile_approx("length", [0.25, 0.5, 0.75, 0.99], accuracy)
+    g = p.groupBy("level").agg(F.count(F.lit(1)).cast("bigint").alias("plays"), q.alias("_q"))
+    return g.select("level", "plays", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75", "q99"])])
+
+
+def top_songs(log: DataFrame, k: int = 100) -> DataFrame:
+    """The k most played (artist, song) pairs with their play counts.
+
+    Counts are exact: partial counts per task are combined after one shuffle of
+    distinct pairs, and the top k is taken with a bounded per-partition heap
+    (``TakeOrderedAndProject``), so memory stays bounded by the number of
+    distinct pairs per task, not by plays.  Ties are broken by artist and song.
+    """
+    p = music.unique_plays(log)
+    counts = p.groupBy("artist", "song").agg(F.count(F.lit(1)).cast("bigint").alias("plays"))
+    top = counts.orderBy(F.col("plays").desc(), F.col("artist").asc_nulls_last(),
+                         F.col("song").asc_nulls_last()).limit(k)
+    from pyspark.sql import Window
+    w = Window.orderBy(F.col("plays").desc(), F.col("artist").asc_nulls_last(), F.col("song").asc_nulls_last())
+    # At most k rows remain, so this unpartitioned window is small by construction.
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "artist", "song", "plays")
+
+
+def daily_listeners_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate listeners and exact plays per day."""
+    return daily_listeners_approx(Tables(spark, source_dir).log_data)
+
+
+def play_length_quantiles_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate play-length quantiles per level."""
+    return play_length_quantiles_approx(Tables(spark, source_dir).log_data)
+
+
+def top_songs_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 most played (artist, song) pairs."""
+    return top_songs(Tables(spark, source_dir).log_data)

@@ -1,0 +1,56 @@
+"""Versioned Parquet tables: each write adds a new version folder, nothing is deleted.
+
+A table at ``path`` holds ``v=000001``, ``v=000002`` ... folders; a version is
+complete once Spark's commit marker (``_SUCCESS``) is in it.  Readers take the
+newest complete version, so a merge can read the current state and write the
+next one without ever replacing files it is reading, and a failed write leaves
+the previous version in place.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Complete version numbers under ``path``, ascending (a listing of folder names)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name[len(_PREFIX):]))
+    return sorted(out)
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/{_PREFIX}{version:06d}"
+
+
+def read_latest(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
+    """The newest complete version (optionally the newest below ``below``), or None."""
+    vs = [v for v in versions(spark, path) if below is None or v < below]
+    return spark.read.parquet(version_path(path, vs[-1])) if vs else None
+
+
+def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
+    """Write ``df`` as the next version (or as the given one, replacing an
+    incomplete or repeated attempt of that same version); returns its number."""
+    spark = df.sparkSession
+    if version is None:
+        vs = versions(spark, path)
+        version = (vs[-1] + 1) if vs else 1
+    df.write.mode("overwrite").parquet(version_path(path, version))
+    return version
