@@ -267,22 +267,28 @@ def category_film_titles(category: DataFrame, film_category: DataFrame, film: Da
     return category.select("category_id", "name").join(titles, "category_id", "left")
 
 
-def film_list(film: DataFrame, film_category: DataFrame, category: DataFrame, film_actor: DataFrame,
-              actor: DataFrame, nicer: bool = False) -> DataFrame:
+def film_list(film: DataFrame, film_category: DataFrame, category: DataFrame,
+              film_actor: DataFrame | None = None, actor: DataFrame | None = None,
+              nicer: bool = False) -> DataFrame:
     """One row per film and category with price, length, rating and its cast as text.
 
-    Films without a category or without an actor drop out.  ``nicer=True``
-    capitalises names and writes them without a space between first and last.
+    Films without a category drop out.  With cast tables, films without an
+    actor drop out too and ``actors`` joins the distinct names in sorted order;
+    ``nicer=True`` capitalises names and writes them without a space between
+    first and last.  Without cast tables ``actors`` is NULL.
     """
-    if nicer:
-        name = F.concat(capitalize("first_name"), capitalize("last_name"))
+    j = (film.join(film_category.select("film_id", "category_id"), "film_id", "inner")
+         .join(category.select("category_id", F.col("name").alias("category")), "category_id", "inner"))
+    if film_actor is not None and actor is not None:
+        if nicer:
+            name = F.concat(capitalize("first_name"), capitalize("last_name"))
+        else:
+            name = concat_strict("first_name", F.lit(" "), "last_name")
+        cast = film_actor.join(actor, "actor_id", "inner").groupBy("film_id").agg(
+            group_concat_distinct(name).alias("actors"))
+        j = j.join(cast, "film_id", "inner")
     else:
-        name = concat_strict("first_name", F.lit(" "), "last_name")
-    cast = film_actor.join(actor, "actor_id", "inner").groupBy("film_id").agg(
-        group_concat_distinct(name).alias("actors"))
-    j = (film.join(film_category, "film_id", "inner").join(category.withColumnRenamed("name", "category"),
-                                                           "category_id", "inner")
-         .join(cast, "film_id", "inner"))
+        j = j.withColumn("actors", F.lit(None).cast("string"))
     return j.select(F.col("film_id").alias("fid"), "title", "description", "category",
                     F.col("rental_rate").alias("price"), "length", "rating", "actors")
 
@@ -457,6 +463,18 @@ def payment_time_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame
     return payment_time_coverage(Tables(spark, source_dir).payment)
 
 
+def film_list_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The film list of the shop tables (no cast tables: actors is NULL)."""
+    t = Tables(spark, source_dir)
+    return film_list(t.film, t.film_category, t.category)
+
+
+def nicer_film_list_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The film list with capitalised names (no cast tables: actors is NULL)."""
+    t = Tables(spark, source_dir)
+    return film_list(t.film, t.film_category, t.category, nicer=True)
+
+
 def top_districts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 10 districts with the most addresses."""
     return top_districts(Tables(spark, source_dir).address)
@@ -571,6 +589,11 @@ WITH pay AS (SELECT DISTINCT * FROM payment)
 SELECT CAST(count(*) AS BIGINT) AS payments, min(payment_date) AS first_payment, max(payment_date) AS last_payment,
        CAST(count(DISTINCT CAST(payment_date AS DATE)) AS BIGINT) AS days FROM pay
 """
+FILM_LIST_SQL = """
+SELECT f.film_id AS fid, f.title, f.description, c.name AS category, f.rental_rate AS price, f.length, f.rating,
+       CAST(NULL AS VARCHAR) AS actors
+FROM film f JOIN film_category fc ON fc.film_id = f.film_id JOIN category c ON c.category_id = fc.category_id
+"""
 TOP_DISTRICTS_SQL = """
 SELECT district, CAST(count(*) AS BIGINT) AS n FROM address WHERE district IS NOT NULL
 GROUP BY district ORDER BY n DESC, district LIMIT 10

@@ -30,6 +30,8 @@ CASES = [
     (S.payment_duplicate_rows_job, S.PAYMENT_DUPLICATE_ROWS_SQL),
     (S.payment_time_coverage_job, S.PAYMENT_TIME_COVERAGE_SQL),
     (S.top_districts_job, S.TOP_DISTRICTS_SQL),
+    (S.film_list_job, S.FILM_LIST_SQL),
+    (S.nicer_film_list_job, S.FILM_LIST_SQL),
 ]
 
 
