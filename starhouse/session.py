@@ -62,14 +62,17 @@ def unique_name(prefix: str) -> str:
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Materialise a frame in the shared checkpoint folder and cut its lineage.
+    """Materialise a frame as Parquet in the shared checkpoint folder and cut its
+    lineage.
 
     Used where two readers of one plan must see identical rows (for instance
-    after a sampled range partitioning) and before overwriting a table that the
-    plan itself reads.  The copy survives the loss of executors.
+    after a sampled range partitioning).  The copy lives in the folder every
+    executor shares, so it survives the loss of executors, and reading it back
+    is a plain columnar scan.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_dir(df.sparkSession, "pinned")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
