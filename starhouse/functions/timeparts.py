@@ -33,6 +33,44 @@ def epoch_seconds(ts) -> Column:
     return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), _col(ts))
 
 
+def iso_week_year(ts) -> Column:
+    """The ISO-8601 week-numbering year (2017-01-01 belongs to 2016)."""
+    return F.extract(F.lit("YEAROFWEEK"), _col(ts)).cast("int")
+
+
+def week_monday_first(ts) -> Column:
+    """Week of the year with weeks starting on Monday, days before the first
+    Monday in week 0 (the C library's ``%W``)."""
+    c = _col(ts)
+    return ((F.dayofyear(c) + 6 - weekday_monday0(c)) / 7).cast("int")
+
+
+def weekday_monday0(ts) -> Column:
+    """Day of week with Monday = 0 up to Sunday = 6."""
+    return F.weekday(_col(ts))
+
+
+def week(ts, style: str = "iso") -> Column:
+    """Week number: ``iso`` (ISO-8601, 1-53) or ``monday`` (``%W``, 0-53)."""
+    if style == "iso":
+        return iso_week(ts)
+    if style == "monday":
+        return week_monday_first(ts)
+    raise ValueError(f"unknown week style {style!r}")
+
+
+def weekday(ts, style: str = "sunday0") -> Column:
+    """Weekday: ``sunday0`` (Sunday 0 .. Saturday 6), ``monday0`` (Monday 0 ..
+    Sunday 6) or ``iso`` (Monday 1 .. Sunday 7)."""
+    if style == "sunday0":
+        return weekday_sunday0(ts)
+    if style == "monday0":
+        return weekday_monday0(ts)
+    if style == "iso":
+        return weekday_monday0(ts) + 1
+    raise ValueError(f"unknown weekday style {style!r}")
+
+
 def weekday_sunday0(ts) -> Column:
     """Day of week with Sunday = 0 up to Saturday = 6."""
     return F.dayofweek(_col(ts)) - 1

@@ -64,8 +64,21 @@ def time_table(play_rows: DataFrame) -> DataFrame:
     return seconds.select("start_time", *calendar_parts("start_time"))
 
 
-def users_table(play_rows: DataFrame) -> DataFrame:
-    """Each listener as of their latest play, by (ts, sessionId, itemInSession)."""
+def users_table(play_rows: DataFrame, ties: str = "one") -> DataFrame:
+    """Each listener as of their latest play, by (ts, sessionId, itemInSession).
+
+    ``ties="all"`` instead keeps every play in the listener's latest second, so a
+    listener can appear more than once (the latest second is a per-listener
+    partial aggregate, joined back to the plays).
+    """
+    if ties == "all":
+        second = F.floor(F.col("ts") / F.lit(1000))
+        latest_second = play_rows.groupBy("userId").agg(F.max(second).alias("_sec"))
+        tied = play_rows.join(latest_second, "userId", "inner").where(second == F.col("_sec"))
+        return tied.select(F.col("userId").cast("bigint").alias("user_id"), F.col("firstName").alias("first_name"),
+                           F.col("lastName").alias("last_name"), "gender", "level")
+    if ties != "one":
+        raise ValueError(f"unknown ties rule {ties!r}")
     latest = latest_per_key(
         play_rows.select("userId", "firstName", "lastName", "gender", "level", "ts", "sessionId",
                          "itemInSession"),
@@ -128,11 +141,14 @@ def song_lookup(play_rows: DataFrame, catalogue: DataFrame, artists: DataFrame,
     """Songs with the artist name kept: song_id, title, artist, artist_id, year, duration.
 
     ``versions="longest"`` keeps one catalogue version per pair;
+    ``versions="longest_dated"`` keeps the longest among versions with a known
+    year (pairs without one get NULL year and duration);
     ``versions="all"`` keeps every distinct (year, duration), so versions fan out.
     """
     pairs = played_pairs(play_rows, artists)
-    if versions == "longest":
-        vers = best_versions(catalogue)
+    if versions in ("longest", "longest_dated"):
+        src = catalogue if versions == "longest" else catalogue.where(F.col("year") > 0)
+        vers = best_versions(src)
         order = [F.col("title").asc(), F.col("artist_id").asc()]
     elif versions == "all":
         vers = catalogue.select("title", "artist_name", "year", "duration").distinct()

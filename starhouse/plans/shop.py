@@ -200,6 +200,27 @@ def blocked_deletes(film: DataFrame, requested: DataFrame, children: dict[str, D
     return _union(parts).where(F.col("child_rows") > 0)
 
 
+def apply_updates(df: DataFrame, changes: DataFrame, key: str, as_of: dt.datetime,
+                  stamp: str = "last_update") -> DataFrame:
+    """Apply a batch of changes (one row per ``key``, holding the new values of the
+    columns it names) and stamp changed rows with ``as_of``; other rows and
+    columns are unchanged.  The batch form of a last-updated trigger."""
+    changed = [c for c in changes.columns if c != key and c in df.columns and c != stamp]
+    ch = changes.select(F.col(key).alias("_ck"), F.lit(True).alias("_hit"),
+                        *[F.col(c).alias(f"_new_{c}") for c in changed])
+    j = df.join(ch, df[key] == ch["_ck"], "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    cols = []
+    for c in df.columns:
+        if c in changed:
+            cols.append(F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).cast(df.schema[c].dataType).alias(c))
+        elif c == stamp:
+            cols.append(F.when(hit, F.lit(as_of).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return j.select(*cols)
+
+
 def merge_versions(current: DataFrame | None, versions: DataFrame) -> DataFrame:
     """Upsert customer versions into a current table: the latest version per
     customer wins (order- and batch-independent, idempotent)."""
