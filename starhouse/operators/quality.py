@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starhouse.operators.keys import dense_keys
+from starhouse.session import pin
 
 
 def _name(c: Column | str) -> str:
@@ -26,31 +26,71 @@ def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[
                     names: Sequence[str] | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation between order statistics, per group.
 
-    Values are numbered in one distributed sort (range partitioning, see
-    ``dense_keys``); the order statistics needed (two per probability and group)
-    are then picked with a broadcast of those few positions, so no group is
-    gathered in one task.  NULL values are ignored.
+    1. Values are counted per (group, value) with a partial aggregate, so a hot
+       value becomes one row and repeated values cost nothing downstream.
+    2. The distinct values are range-partitioned and sorted, tagged with their
+       partition and position, and pinned in the shared folder.
+    3. Row counts per group and per partition (one small row each, bounded by
+       the number of groups and partitions, not by the data) locate every order
+       statistic needed: which partition holds it and at what rank inside.
+    4. Only those partitions compute running counts (a window over one range
+       partition, bounded by design) and the needed values are picked with a
+       broadcast of the few target ranks.
+
+    NULL values are ignored; groups without values are absent.
     """
+    from bisect import bisect_right
+    from math import ceil, floor
+
+    spark = long_df.sparkSession
     names = list(names or [f"q{i}" for i in range(len(probs))])
     vals = long_df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")) \
                   .where(F.col("_v").isNotNull())
-    pos = dense_keys(vals, "_pos", [F.col("_g").asc_nulls_first(), F.col("_v").asc()], start=0)
-    stats = pos.groupBy("_g").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    targets = stats.select("_g", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"),
-                 (F.col("_start") + F.floor((F.col("_n") - 1) * F.lit(p))).cast("bigint").alias("lo"),
-                 (F.col("_start") + F.ceil((F.col("_n") - 1) * F.lit(p))).cast("bigint").alias("hi"),
-                 ((F.col("_n") - 1) * F.lit(p) - F.floor((F.col("_n") - 1) * F.lit(p))).alias("frac"))
-        for i, p in enumerate(probs)])).alias("t")).select("_g", "t.*")
-    wanted = targets.select(F.col("lo").alias("_pos")).union(targets.select(F.col("hi").alias("_pos"))).distinct()
-    # One row per (group, probability): a bound set by the caller, not by the data.
-    picked = pos.join(F.broadcast(wanted), "_pos", "inner").select("_pos", "_v")
-    lo = picked.select(F.col("_pos").alias("lo"), F.col("_v").alias("lo_v"))
-    hi = picked.select(F.col("_pos").alias("hi"), F.col("_v").alias("hi_v"))
-    q = (targets.join(F.broadcast(lo), "lo").join(F.broadcast(hi), "hi")
-         .select("_g", "i", (F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * F.col("frac")).alias("q")))
-    out = q.groupBy("_g").pivot("i", list(range(len(probs)))).agg(F.first("q"))
-    return out.select(F.col("_g").alias(group), *[F.col(str(i)).alias(n) for i, n in enumerate(names)])
+    counts = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("_g").asc_nulls_first(), F.col("_v").asc()]
+    tagged = (counts.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    pinned = pin(tagged).withColumn("_pid", F.shiftright(F.col("_mid"), 33))
+
+    parts = sorted((r["_pid"], r["_pn"]) for r in pinned.groupBy("_pid").agg(F.sum("_n").alias("_pn")).collect())
+    groups = sorted((r["_first"], r["_g"], r["_N"]) for r in pinned.groupBy("_g").agg(
+        F.min("_mid").alias("_first"), F.sum("_n").alias("_N")).collect())
+    part_ids = [p for p, _ in parts]
+    part_start, acc = [], 0
+    for _, size in parts:
+        part_start.append(acc)
+        acc += size
+
+    targets, wanted, pos = [], {}, 0
+    for _, g, total in groups:
+        for i, p in enumerate(probs):
+            h = (total - 1) * p
+            lo, hi = pos + floor(h), pos + ceil(h)
+            targets.append((g, i, lo, hi, float(h - floor(h))))
+            for t in (lo, hi):
+                k = bisect_right(part_start, t) - 1
+                wanted[t] = (part_ids[k], t - part_start[k])
+        pos += total
+    out_schema = f"`{group}` {long_df.schema[group].dataType.simpleString()}, " + ", ".join(
+        f"{nm} double" for nm in names)
+    if not targets:
+        return spark.createDataFrame([], out_schema)
+
+    want = spark.createDataFrame([(t, pid, r) for t, (pid, r) in wanted.items()], "_t long, _wpid long, _rank long")
+    chosen = pinned.join(F.broadcast(want.select(F.col("_wpid").alias("_pid")).distinct()), "_pid", "inner")
+    w = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = chosen.withColumn("_end", F.sum("_n").over(w)).withColumn("_start", F.col("_end") - F.col("_n"))
+    hits = running.join(F.broadcast(want), (F.col("_pid") == F.col("_wpid")) & (F.col("_rank") >= F.col("_start"))
+                        & (F.col("_rank") < F.col("_end")), "inner").select("_t", "_v")
+    gtype = long_df.schema[group].dataType.simpleString()
+    tg = spark.createDataFrame(targets, f"_g {gtype}, _i int, _lo long, _hi long, _frac double")
+    lo_v = hits.select(F.col("_t").alias("_lo"), F.col("_v").alias("_lov"))
+    hi_v = hits.select(F.col("_t").alias("_hi"), F.col("_v").alias("_hiv"))
+    q = (tg.join(lo_v, "_lo").join(hi_v, "_hi")
+         .select("_g", "_i", (F.col("_lov") + (F.col("_hiv") - F.col("_lov")) * F.col("_frac")).alias("_q")))
+    out = q.groupBy("_g").pivot("_i", list(range(len(probs)))).agg(F.first("_q"))
+    return out.select(F.col("_g").alias(group), *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
 
 
 # ---------------------------------------------------------------- profiles

@@ -53,3 +53,20 @@ def test_rule_counts_treat_null_as_pass(spark):
     df = spark.createDataFrame([("x",), (None,), ("toolong",)], "s string")
     out = {r.rule_name: r.violations for r in Q.rule_counts(df, {"len": F.length("s") > 3}).collect()}
     assert out == {"len": 1}
+
+
+def test_exact_quantiles_with_a_hot_value(spark):
+    import numpy as np
+    rng = np.random.default_rng(11)
+    vals = [7.0] * 400 + [float(v) for v in rng.normal(0, 100, 800)]
+    rows = [("x", v) for v in vals] + [("y", float(v)) for v in range(10)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in Q.exact_quantiles(df, "g", "v", probs).collect()}
+    assert got["x"] == pytest.approx(list(np.quantile(np.array(vals), probs)))
+    assert got["y"] == pytest.approx(list(np.quantile(np.arange(10.0), probs)))
+
+
+def test_exact_quantiles_of_nothing(spark):
+    df = spark.createDataFrame([("a", None)], "g string, v double")
+    assert Q.exact_quantiles(df, "g", "v", [0.5]).count() == 0
