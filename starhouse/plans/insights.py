@@ -22,7 +22,8 @@ def paid_conversions(log: DataFrame) -> DataFrame:
     of their first paid play strictly later than it.  Two partial aggregations
     joined on the listener, instead of a window over each listener's plays.
     """
-    p = music.unique_plays(log).select(F.col("userId").cast("bigint").alias("user_id"), "level", "ts")
+    p = music.unique_plays(log, ["userId", "level", "ts"]).select(
+        F.col("userId").cast("bigint").alias("user_id"), "level", "ts")
     first_free = p.where(F.col("level") == "free").groupBy("user_id").agg(F.min("ts").alias("free_ts"))
     paid = p.where(F.col("level") == "paid").join(first_free, "user_id", "inner") \
             .where(F.col("ts") > F.col("free_ts"))
@@ -34,7 +35,7 @@ def paid_conversions(log: DataFrame) -> DataFrame:
 def weekly_retention(log: DataFrame) -> DataFrame:
     """Per week (starting Monday) with a play: listeners, how many of them play
     again the next week, and that share."""
-    p = music.unique_plays(log).where(F.col("userId").isNotNull())
+    p = music.unique_plays(log, ["userId", "ts"]).where(F.col("userId").isNotNull())
     weeks = p.select(F.col("userId").cast("bigint").alias("user_id"),
                      F.to_date(F.date_trunc("week", epoch_ms_to_second("ts"))).alias("week_start")).distinct()
     nxt = weeks.select("user_id", F.date_sub("week_start", 7).alias("week_start"), F.lit(1).alias("_back"))

@@ -53,9 +53,21 @@ def plays(log: DataFrame) -> DataFrame:
     return log.where(play_condition()).withColumn("userId", user_id_int())
 
 
-def unique_plays(log: DataFrame) -> DataFrame:
-    """Plays with redelivered events dropped: one row per (sessionId, itemInSession)."""
-    return plays(log).dropDuplicates(PLAY_KEY)
+# Log columns the songplays fact reads.
+FACT_COLUMNS = ["sessionId", "itemInSession", "ts", "userId", "level", "location", "userAgent", "song", "artist"]
+
+
+def unique_plays(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Plays with redelivered events dropped: one row per (sessionId, itemInSession).
+
+    Redeliveries are identical rows, so this is a DISTINCT over the columns the
+    caller needs (the play key is always kept): a hash aggregate on those keys,
+    with partial de-duplication in each task before the shuffle.
+    """
+    p = plays(log)
+    if columns is not None:
+        p = p.select(*PLAY_KEY, *[c for c in columns if c not in PLAY_KEY])
+    return p.distinct()
 
 
 def time_table(play_rows: DataFrame) -> DataFrame:
@@ -211,7 +223,7 @@ def build_star(log: DataFrame, catalogue: DataFrame, versions: str = "longest",
         "users": users_table(all_plays),
         "artists": artists,
         "songs": songs_table(lookup),
-        "songplays": songplays_table(all_plays.dropDuplicates(PLAY_KEY), play_keys(lookup, artists)),
+        "songplays": songplays_table(unique_plays(log, FACT_COLUMNS), play_keys(lookup, artists)),
     }
 
 
@@ -269,7 +281,7 @@ def songplays_named_job(spark: SparkSession, source_dir: str) -> DataFrame:
     p = plays(log)
     artists = artists_table(p, cat)
     lookup = song_lookup(p, cat, artists)
-    return songplays_table(p.dropDuplicates(PLAY_KEY), play_keys(lookup, artists), named=True)
+    return songplays_table(unique_plays(log, FACT_COLUMNS), play_keys(lookup, artists), named=True)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

@@ -350,7 +350,7 @@ def daily_listeners_approx(log: DataFrame, relative_sd: float = 0.01) -> DataFra
     standard deviations away.
     """
     from starhouse.functions.timeparts import epoch_ms_to_second
-    p = music.unique_plays(log)
+    p = music.unique_plays(log, ["ts", "userId"])
     day = F.to_date(epoch_ms_to_second("ts")).alias("day")
     return p.groupBy(day).agg(F.approx_count_distinct("userId", relative_sd).cast("bigint").alias("listeners"),
                               F.count(F.lit(1)).cast("bigint").alias("plays"))
@@ -362,7 +362,7 @@ def play_length_quantiles_approx(log: DataFrame, accuracy: int = 10000) -> DataF
     ``percentile_approx`` keeps a bounded quantile summary per task; with
     ``accuracy`` 10000 the rank error is at most 1/10000, inside the 0.005 bound.
     """
-    p = music.unique_plays(log)
+    p = music.unique_plays(log, ["level", "length"])
     q = F.percentile_approx("length", [0.25, 0.5, 0.75, 0.99], accuracy)
     g = p.groupBy("level").agg(F.count(F.lit(1)).cast("bigint").alias("plays"), q.alias("_q"))
     return g.select("level", "plays", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75", "q99"])])
@@ -376,7 +376,7 @@ def top_songs(log: DataFrame, k: int = 100) -> DataFrame:
     (``TakeOrderedAndProject``), so memory stays bounded by the number of
     distinct pairs per task, not by plays.  Ties are broken by artist and song.
     """
-    p = music.unique_plays(log)
+    p = music.unique_plays(log, ["artist", "song"])
     counts = p.groupBy("artist", "song").agg(F.count(F.lit(1)).cast("bigint").alias("plays"))
     top = counts.orderBy(F.col("plays").desc(), F.col("artist").asc_nulls_last(),
                          F.col("song").asc_nulls_last()).limit(k)

@@ -84,7 +84,7 @@ def merge_day(spark: SparkSession, store: str, day_log: DataFrame, catalogue: Da
     write_version(merge_users(read_latest(spark, users_path), day_log), users_path)
 
     stored = _read(spark, plays_path, SONGPLAYS_SCHEMA).select("session_id", "songplay_id")
-    fresh = (plays.dropDuplicates(music.PLAY_KEY)
+    fresh = (music.unique_plays(day_log, music.FACT_COLUMNS)
              .join(stored, (F.col("sessionId") == F.col("session_id")) & (F.col("itemInSession") == F.col("songplay_id")),
                    "left_anti"))
     a = artists.select(F.col("name").alias("_artist"), "artist_id")
