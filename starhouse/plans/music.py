@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.timeparts import calendar_parts, epoch_ms_to_second
+from starhouse.operators.joins import split_hot_join
 from starhouse.operators.keys import dense_keys
 from starhouse.operators.rows import latest_per_key
 from starhouse.session import Tables
@@ -142,9 +143,10 @@ def best_versions(catalogue: DataFrame) -> DataFrame:
 
 
 def played_pairs(play_rows: DataFrame, artists: DataFrame) -> DataFrame:
-    """Distinct (song, artist) pairs of the plays with the artist's key."""
+    """Distinct (song, artist) pairs of the plays with the artist's key and the
+    pair's number of play rows (``plays``, used to find the hottest pairs)."""
     pairs = (play_rows.where(F.col("song").isNotNull() & F.col("artist").isNotNull())
-             .select(F.col("song").alias("title"), "artist").distinct())
+             .groupBy(F.col("song").alias("title"), "artist").agg(F.count(F.lit(1)).alias("plays")))
     return pairs.join(artists.select(F.col("name").alias("artist"), "artist_id"), "artist", "inner")
 
 
@@ -170,9 +172,9 @@ def song_lookup(play_rows: DataFrame, catalogue: DataFrame, artists: DataFrame,
         raise ValueError(f"unknown versions rule {versions!r}")
     joined = pairs.join(vers, (pairs["title"] == vers["title"]) & (pairs["artist"] == vers["artist_name"]),
                         "left").select(pairs["title"], pairs["artist"], "artist_id",
-                                       F.nullif(vers["year"], F.lit(0)).alias("year"), vers["duration"])
+                                       F.nullif(vers["year"], F.lit(0)).alias("year"), vers["duration"], "plays")
     keyed = dense_keys(joined, "song_id", order)
-    return keyed.select("song_id", "title", "artist", "artist_id", "year", "duration")
+    return keyed.select("song_id", "title", "artist", "artist_id", "year", "duration", "plays")
 
 
 def songs_table(lookup: DataFrame) -> DataFrame:
@@ -180,13 +182,19 @@ def songs_table(lookup: DataFrame) -> DataFrame:
     return lookup.select("song_id", "title", "artist_id", "year", "duration")
 
 
+# Played pairs joined to the fact through a broadcast of their own (the hottest ones).
+HOT_PAIRS = 32
+
+
 def play_keys(lookup: DataFrame, artists: DataFrame) -> DataFrame:
     """(song, artist) -> (artist_id, song_id) for every played pair, plus a
-    (NULL, artist) row per artist for plays that name an artist but no song."""
+    (NULL, artist) row per artist for plays that name an artist but no song.
+    ``_plays`` carries each pair's play count (NULL on artist rows)."""
     pairs = lookup.select(F.col("title").alias("_song"), F.col("artist").alias("_artist"),
-                          "artist_id", "song_id")
+                          "artist_id", "song_id", F.col("plays").alias("_plays"))
     solo = artists.select(F.lit(None).cast("string").alias("_song"), F.col("name").alias("_artist"),
-                          "artist_id", F.lit(None).cast("bigint").alias("song_id"))
+                          "artist_id", F.lit(None).cast("bigint").alias("song_id"),
+                          F.lit(None).cast("bigint").alias("_plays"))
     return pairs.unionByName(solo)
 
 
@@ -201,7 +209,12 @@ def songplays_table(unique_play_rows: DataFrame, keys: DataFrame, named: bool =
     if named:
         keys = keys.where(F.col("song_id").isNotNull())
     cond = F.col("song").eqNullSafe(F.col("_song")) & (F.col("artist") == F.col("_artist"))
-    joined = unique_play_rows.join(keys, cond, "inner" if named else "left")
+    # The most played pairs (a bounded top-k) are joined by broadcast, so a pair
+    # holding a large share of all plays never lands whole in one task.
+    hot = keys.where(F.col("_plays").isNotNull()).orderBy(F.col("_plays").desc(), "_song", "_artist") \
+              .limit(HOT_PAIRS)
+    joined = split_hot_join(unique_play_rows, keys, cond, "inner" if named else "left",
+                            ["song", "artist"], ["_song", "_artist"], hot)
     common = [F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("songplay_id"),
               epoch_ms_to_second("ts").alias("start_time")]
     tail = [F.col("userId").cast("bigint").alias("user_id"), "level", "location",

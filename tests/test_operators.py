@@ -82,3 +82,17 @@ def test_null_patterns_and_dependency(spark):
     got = {r.null_columns: r.rows for r in Q.null_patterns(df).collect()}
     assert got == {"b": 2, "c": 1}
     assert Q.functional_dependency(df, ["a"], ["c"]).collect()[0].violating_keys == 1
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    from starhouse.operators.joins import split_hot_join
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i % 17}") for i in range(600)] + [(1000, None), (1001, "missing")]
+    left = spark.createDataFrame(rows, "id long, k string")
+    right = spark.createDataFrame([("hot", 1), ("k1", 2), ("k2", 3), (None, 4)], "rk string, v int")
+    cond = F.col("k") == F.col("rk")
+    hot = right.where(F.col("rk") == "hot")
+    for how in ["left", "inner"]:
+        got = sorted(map(tuple, split_hot_join(left, right, cond, how, ["k"], ["rk"], hot)
+                         .select("id", "k", "v").collect()), key=str)
+        want = sorted(map(tuple, left.join(right, cond, how).select("id", "k", "v").collect()), key=str)
+        assert got == want
