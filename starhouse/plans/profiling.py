@@ -200,7 +200,7 @@ def star_foreign_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _text_profile_sql(table: str, col: str) -> str:
     return f"""SELECT '{col}' AS column_name, CAST(count("{col}") AS BIGINT) AS "count",
-  CAST(count(DISTINCT "{col}") AS BIGINT) AS "unique",
+  CAST(nullif(count(DISTINCT "{col}"), 0) AS BIGINT) AS "unique",
   (SELECT CAST("{col}" AS VARCHAR) FROM {table} WHERE "{col}" IS NOT NULL GROUP BY "{col}"
    ORDER BY count(*) DESC, "{col}" LIMIT 1) AS top,
   (SELECT CAST(count(*) AS BIGINT) FROM {table} WHERE "{col}" IS NOT NULL GROUP BY "{col}"

@@ -70,3 +70,11 @@ def test_exact_quantiles_with_a_hot_value(spark):
 def test_exact_quantiles_of_nothing(spark):
     df = spark.createDataFrame([("a", None)], "g string, v double")
     assert Q.exact_quantiles(df, "g", "v", [0.5]).count() == 0
+
+
+def test_profile_of_all_null_columns(spark):
+    df = spark.createDataFrame([(None, None, "a"), (None, None, "a")], "t string, n double, u string")
+    rows = {r.column_name: r for r in Q.profile(df, ["t", "u"], ["n"]).collect()}
+    assert rows["t"]["count"] == 0 and rows["t"]["unique"] is None and rows["t"]["top"] is None
+    assert rows["n"]["count"] == 0 and rows["n"]["mean"] is None and rows["n"]["p50"] is None
+    assert (rows["u"]["count"], rows["u"]["unique"], rows["u"]["top"], rows["u"]["freq"]) == (2, 1, "a", 2)
