@@ -37,7 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without that setting gets a fresh folder of its own, so jobs run
     the same way in tests; on a cluster the setting is required.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        configured = spark.conf.get(CHECKPOINT_CONF, None)
+        if not configured:
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
