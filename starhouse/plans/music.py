@@ -182,7 +182,7 @@ def songs_table(lookup: DataFrame) -> DataFrame:
     return lookup.select("song_id", "title", "artist_id", "year", "duration")
 
 
-# Played pairs joined to the fact through a broadcast of their own (the hottest ones).
+# Most pairs joined to the fact through a broadcast of their own when they are hot.
 HOT_PAIRS = 32
 
 
@@ -198,6 +198,36 @@ def play_keys(lookup: DataFrame, artists: DataFrame) -> DataFrame:
     return pairs.unionByName(solo)
 
 
+def hot_pairs(keys: DataFrame, partitions: int) -> DataFrame | None:
+    """The pairs that alone hold more plays than an average shuffle partition
+    (at most ``HOT_PAIRS`` of them), or None when no pair is that hot.
+
+    Reads only the small keyed lookup: one aggregate and a top-k of at most
+    ``HOT_PAIRS`` rows.
+    """
+    pairs = keys.where(F.col("_plays").isNotNull())
+    total = pairs.agg(F.sum("_plays")).first()[0] or 0
+    limit = total / max(partitions, 1)
+    top = pairs.where(F.col("_plays") > F.lit(limit)).orderBy(F.col("_plays").desc(), "_song", "_artist") \
+               .limit(HOT_PAIRS).select("_song", "_artist").collect()
+    if not top:
+        return None
+    hot = keys.sparkSession.createDataFrame([tuple(r) for r in top], "_hs string, _ha string")
+    return keys.join(F.broadcast(hot), (F.col("_song") == F.col("_hs")) & (F.col("_artist") == F.col("_ha")),
+                     "inner").drop("_hs", "_ha")
+
+
+def join_hot_pairs_apart(plays_rows: DataFrame, keys: DataFrame, cond, how: str) -> DataFrame:
+    """Join plays to the key lookup; pairs hotter than a shuffle partition take a
+    broadcast branch of their own (``split_hot_join``), so none lands whole in
+    one task.  Without hot pairs this is the plain join."""
+    partitions = int(plays_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_pairs(keys, partitions)
+    if hot is None:
+        return plays_rows.join(keys, cond, how)
+    return split_hot_join(plays_rows, keys, cond, how, ["song", "artist"], ["_song", "_artist"], hot)
+
+
 def songplays_table(unique_play_rows: DataFrame, keys: DataFrame, named: bool = False) -> DataFrame:
     """One row per play with the star's keys.
 
@@ -209,12 +239,7 @@ def songplays_table(unique_play_rows: DataFrame, keys: DataFrame, named: bool =
     if named:
         keys = keys.where(F.col("song_id").isNotNull())
     cond = F.col("song").eqNullSafe(F.col("_song")) & (F.col("artist") == F.col("_artist"))
-    # The most played pairs (a bounded top-k) are joined by broadcast, so a pair
-    # holding a large share of all plays never lands whole in one task.
-    hot = keys.where(F.col("_plays").isNotNull()).orderBy(F.col("_plays").desc(), "_song", "_artist") \
-              .limit(HOT_PAIRS)
-    joined = split_hot_join(unique_play_rows, keys, cond, "inner" if named else "left",
-                            ["song", "artist"], ["_song", "_artist"], hot)
+    joined = join_hot_pairs_apart(unique_play_rows, keys, cond, "inner" if named else "left")
     common = [F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("songplay_id"),
               epoch_ms_to_second("ts").alias("start_time")]
     tail = [F.col("userId").cast("bigint").alias("user_id"), "level", "location",

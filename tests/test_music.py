@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from starhouse.plans import music
 from tests.conftest import assert_same_rows
@@ -82,3 +83,29 @@ def test_bad_user_id_fails(spark):
     log = spark.createDataFrame([_log_row(artist="Band", song="Hit", length=1.0, userId="x7")])
     with pytest.raises(Exception):
         music.plays(log).collect()
+
+
+def test_songplays_with_a_pair_holding_a_third_of_plays(spark):
+    # Made-up plays for the test: one (song, artist) pair holds a third of them.
+    rows = []
+    for i in range(300):
+        song, artist = ("Hit", "Band") if i % 3 == 0 else (f"S{i % 23}", f"A{i % 5}")
+        rows.append(_log_row(artist=artist, song=song, length=100.0, itemInSession=i, sessionId=1 + i // 100,
+                             ts=1541000000000 + i * 1000, userId=str(1 + i % 7)))
+    rows.append(_log_row(artist="Solo", song=None, length=50.0, itemInSession=999, sessionId=9))
+    log = spark.createDataFrame(rows)
+    cat = spark.createDataFrame([], "artist_id string, artist_latitude double, artist_location string, "
+                                    "artist_longitude double, artist_name string, duration double, num_songs int, "
+                                    "song_id string, title string, year int")
+    p = music.plays(log)
+    artists = music.artists_table(p, cat)
+    lookup = music.song_lookup(p, cat, artists)
+    keys = music.play_keys(lookup, artists)
+    assert music.hot_pairs(keys, 8).count() == 1
+    fact = music.songplays_table(music.unique_plays(log, music.FACT_COLUMNS), keys)
+    plain = music.unique_plays(log, music.FACT_COLUMNS).join(
+        keys, F.col("song").eqNullSafe(F.col("_song")) & (F.col("artist") == F.col("_artist")), "left")
+    got = sorted((r.session_id, r.songplay_id, r.artist_id, r.song_id) for r in fact.collect())
+    want = sorted((r.sessionId, r.itemInSession, r.artist_id, r.song_id) for r in plain.collect())
+    assert got == want and len(got) == 301
+    assert all(a is not None for _, _, a, _ in got)
