@@ -61,6 +61,40 @@ def store_monthly_revenue(t: Tables) -> DataFrame:
                     (F.col("revenue") - F.col("previous_revenue")).alias("change"))
 
 
+def session_summary(log: DataFrame) -> DataFrame:
+    """One row per listening session (sessionId and listener) of the plays: plays,
+    listening seconds, and the first and last play second.  Partial aggregates,
+    so a listener with many long sessions is reduced inside each task."""
+    p = music.unique_plays(log, ["userId", "ts", "length"])
+    g = p.groupBy(F.col("sessionId").alias("session_id"), F.col("userId").cast("bigint").alias("user_id")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("plays"), F.sum("length").alias("listening_seconds"),
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    return g.select("session_id", "user_id", "plays", "listening_seconds",
+                    epoch_ms_to_second("_first").alias("first_play"), epoch_ms_to_second("_last").alias("last_play"))
+
+
+LEVELS = ["free", "paid"]
+
+
+def daily_plays_by_level(log: DataFrame) -> DataFrame:
+    """Plays per UTC day, one column per subscription level (a pivot over the
+    two known levels, so no extra pass is needed to find them)."""
+    p = music.unique_plays(log, ["ts", "level"])
+    g = p.groupBy(F.to_date(epoch_ms_to_second("ts")).alias("day")).pivot("level", LEVELS).agg(
+        F.count(F.lit(1)))
+    return g.select("day", *[F.coalesce(F.col(lv), F.lit(0)).cast("bigint").alias(f"{lv}_plays") for lv in LEVELS])
+
+
+def session_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays and listening time per session."""
+    return session_summary(Tables(spark, source_dir).log_data)
+
+
+def daily_plays_by_level_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily plays of free and paid listeners."""
+    return daily_plays_by_level(Tables(spark, source_dir).log_data)
+
+
 def paid_conversions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Free-to-paid conversions of the log's listeners."""
     return paid_conversions(Tables(spark, source_dir).log_data)
@@ -106,3 +140,17 @@ SELECT a.store_key, a.year, a.month, a.revenue, b.revenue AS previous_revenue,
        CAST(a.revenue - b.revenue AS DECIMAL(29,2)) AS change
 FROM m a LEFT JOIN m b ON b.store_key = a.store_key AND b.year * 12 + b.month = a.year * 12 + a.month - 1
 """
+
+SESSION_SUMMARY_SQL = f"""
+SELECT sessionId AS session_id, CAST(userId AS BIGINT) AS user_id, CAST(count(*) AS BIGINT) AS plays,
+       sum(length) AS listening_seconds,
+       make_timestamp(CAST(floor(min(ts) / 1000) AS BIGINT) * 1000000) AS first_play,
+       make_timestamp(CAST(floor(max(ts) / 1000) AS BIGINT) * 1000000) AS last_play
+FROM {_PLAYS} GROUP BY 1, 2
+"""
+
+DAILY_PLAYS_BY_LEVEL_SQL = f"""
+SELECT CAST(make_timestamp(CAST(floor(ts / 1000) AS BIGINT) * 1000000) AS DATE) AS day,
+       CAST(count_if(level = 'free') AS BIGINT) AS free_plays, CAST(count_if(level = 'paid') AS BIGINT) AS paid_plays
+FROM {_PLAYS} GROUP BY 1
+"""

@@ -11,6 +11,8 @@ CASES = [
     (I.paid_conversions_job, I.PAID_CONVERSIONS_SQL),
     (I.weekly_retention_job, I.WEEKLY_RETENTION_SQL),
     (I.store_monthly_revenue_job, I.STORE_MONTHLY_REVENUE_SQL),
+    (I.session_summary_job, I.SESSION_SUMMARY_SQL),
+    (I.daily_plays_by_level_job, I.DAILY_PLAYS_BY_LEVEL_SQL),
 ]
 
 
