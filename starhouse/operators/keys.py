@@ -30,10 +30,11 @@ def dense_keys(df: DataFrame, key: str, order: Sequence[Column | str], start: in
     ``order`` should make rows unique (add a tie-break column); with ties the
     numbering among tied rows is arbitrary but still dense and unique.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    tagged = (df.repartitionByRange(n, *order_cols)
+    # Without a fixed count, adaptive execution sizes the range partitions from
+    # the data (coalescing adjacent ranges keeps them in order).
+    ranged = df.repartitionByRange(partitions, *order_cols) if partitions else df.repartitionByRange(*order_cols)
+    tagged = (ranged
                 .sortWithinPartitions(*order_cols)
                 .withColumn("_sh_mid", F.monotonically_increasing_id()))
     tagged = pin(tagged)

@@ -47,9 +47,8 @@ def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[
     vals = long_df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")) \
                   .where(F.col("_v").isNotNull())
     counts = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_n"))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("_g").asc_nulls_first(), F.col("_v").asc()]
-    tagged = (counts.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = (counts.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
     pinned = pin(tagged).withColumn("_pid", F.shiftright(F.col("_mid"), 33))
 

@@ -5,7 +5,8 @@ Instead of a reset and full reload, every day file adds only what is new:
 * new artist names and (song, artist) pairs get fresh keys after the largest
   key already stored (in the same orders as a full load), and existing keys are
   never changed or reused;
-* users are upserted to their latest play (a versioned table);
+* users are upserted to their latest play (the bucketed, versioned users
+  table of the streaming load, rewriting only the buckets a day touches);
 * plays not yet stored are appended once.
 
 Artists, songs and songplays are append-only folders; every step is an anti
@@ -23,8 +24,8 @@ from starhouse.functions.timeparts import epoch_ms_to_second
 from starhouse.operators.keys import dense_keys
 from starhouse.plans import music
 from starhouse.plans.music_specs import ARTISTS_SCHEMA, SONGS_SCHEMA
-from starhouse.sources.versioned import read_latest, write_version
-from starhouse.streaming.music_stream import merge_users
+from starhouse.sources.versioned import versions
+from starhouse.streaming.music_stream import upsert_users_batch
 
 SONGPLAYS_SCHEMA = T.StructType([
     T.StructField("session_id", T.LongType()), T.StructField("songplay_id", T.IntegerType()),
@@ -54,8 +55,21 @@ def _next_key(df: DataFrame, col: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def merge_day(spark: SparkSession, store: str, day_log: DataFrame, catalogue: DataFrame) -> None:
-    """Merge one day of log rows into the star stored under ``store``."""
+def catalogue_lookups(catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-name geography and per-pair best version of the catalogue, pinned once
+    so that every day's merge reads them instead of re-aggregating the catalogue."""
+    from starhouse.session import pin
+    return pin(music.artist_geography(catalogue)), pin(music.best_versions(catalogue))
+
+
+def merge_day(spark: SparkSession, store: str, day_log: DataFrame, catalogue: DataFrame,
+              lookups: tuple[DataFrame, DataFrame] | None = None) -> None:
+    """Merge one day of log rows into the star stored under ``store``.
+
+    ``lookups`` (from ``catalogue_lookups``) saves re-aggregating the catalogue
+    when many days are merged in a row.
+    """
+    geo, vers = lookups or (music.artist_geography(catalogue), music.best_versions(catalogue))
     plays = music.plays(day_log)
     artists_path, songs_path = f"{store}/artists", f"{store}/songs"
     plays_path, users_path = f"{store}/songplays", f"{store}/users"
@@ -63,7 +77,6 @@ def merge_day(spark: SparkSession, store: str, day_log: DataFrame, catalogue: Da
     artists = _read(spark, artists_path, ARTISTS_SCHEMA)
     names = plays.where(F.col("artist").isNotNull()).select(F.col("artist").alias("name")).distinct()
     new_names = names.join(artists.select("name"), "name", "left_anti")
-    geo = music.artist_geography(catalogue)
     new_artists = new_names.join(geo, new_names["name"] == geo["artist_name"], "left").drop("artist_name")
     dense_keys(new_artists, "artist_id", [F.col("name").desc()], start=_next_key(artists, "artist_id")) \
         .select(*ARTISTS_SCHEMA.names).write.mode("append").parquet(artists_path)
@@ -72,7 +85,6 @@ def merge_day(spark: SparkSession, store: str, day_log: DataFrame, catalogue: Da
     songs = _read(spark, songs_path, SONGS_SCHEMA)
     pairs = music.played_pairs(plays, artists)
     new_pairs = pairs.join(songs.select("title", "artist_id"), ["title", "artist_id"], "left_anti")
-    vers = music.best_versions(catalogue)
     new_songs = new_pairs.join(
         vers, (new_pairs["title"] == vers["title"]) & (new_pairs["artist"] == vers["artist_name"]), "left"
     ).select(new_pairs["title"], "artist_id", F.nullif(vers["year"], F.lit(0)).alias("year"), vers["duration"])
@@ -81,7 +93,8 @@ def merge_day(spark: SparkSession, store: str, day_log: DataFrame, catalogue: Da
         .write.mode("append").parquet(songs_path)
     songs = _read(spark, songs_path, SONGS_SCHEMA)
 
-    write_version(merge_users(read_latest(spark, users_path), day_log), users_path)
+    done = versions(spark, users_path)
+    upsert_users_batch(spark, day_log, users_path, (done[-1] + 1) if done else 1)
 
     stored = _read(spark, plays_path, SONGPLAYS_SCHEMA).select("session_id", "songplay_id")
     fresh = (music.unique_plays(day_log, music.FACT_COLUMNS)

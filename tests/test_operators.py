@@ -96,3 +96,17 @@ def test_split_hot_join_equals_plain_join(spark):
                          .select("id", "k", "v").collect()), key=str)
         want = sorted(map(tuple, left.join(right, cond, how).select("id", "k", "v").collect()), key=str)
         assert got == want
+
+
+def test_bucketed_users_upsert_in_batches(spark, sf001, tmp_path):
+    from starhouse.plans import music
+    from starhouse.session import Tables
+    from starhouse.streaming import music_stream as S
+    log = Tables(spark, sf001).log_data
+    parts = log.randomSplit([0.3, 0.3, 0.4], seed=5)
+    table = str(tmp_path / "users")
+    for version, part in [(1, parts[2]), (2, parts[0]), (3, parts[1]), (4, parts[1])]:
+        S.upsert_users_batch(spark, part, table, version)
+    got = S.read_users(spark, table)
+    want = music.users_table(music.plays(log))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
