@@ -20,6 +20,32 @@ def _name(c: Column | str) -> str:
     return c if isinstance(c, str) else str(c)
 
 
+# ---------------------------------------------------------------- combining one-row results
+
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row frames into one row.
+
+    Each frame is widened to all columns (NULL elsewhere), the frames are
+    unioned, and one global aggregate keeps each column's non-NULL value: no
+    join, so no Cartesian product appears in the plan.  A column that is NULL
+    in its own frame stays NULL.
+    """
+    fields = [f for df in frames for f in df.schema.fields]
+    names = [f.name for f in fields]
+    if len(set(names)) != len(names):
+        raise ValueError("column names must differ between frames")
+    wide = []
+    for i, df in enumerate(frames):
+        own = set(df.columns)
+        wide.append(df.select(F.lit(i).alias("_src"), *[
+            (F.col(f"`{f.name}`") if f.name in own else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in fields]))
+    u = wide[0]
+    for w in wide[1:]:
+        u = u.unionByName(w)
+    return u.agg(*[F.first(F.col(f"`{n}`"), ignorenulls=True).alias(n) for n in names])
+
+
 # ---------------------------------------------------------------- quantiles
 
 def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[float],
@@ -193,7 +219,7 @@ def time_coverage(df: DataFrame, col: str) -> DataFrame:
                   exact_mean(x).alias("mean"))
     q = exact_quantiles(df.select(F.lit("all").alias("_g"), x.alias("_x")), "_g", "_x",
                         [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
-    return base.crossJoin(q.drop("_g"))
+    return side_by_side(base, q.drop("_g"))
 
 
 # ---------------------------------------------------------------- checks
@@ -248,8 +274,8 @@ def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str
     keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
     c = child.select(F.col(child_key).alias("_ck"))
     missing = c.where(F.col("_ck").isNotNull()).join(keys, F.col("_ck") == F.col("_pk"), "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast("bigint").alias("orphans")).crossJoin(
-        c.agg(F.count_if(F.col("_ck").isNull()).cast("bigint").alias("null_keys")))
+    return side_by_side(missing.agg(F.count(F.lit(1)).cast("bigint").alias("orphans")),
+                        c.agg(F.count_if(F.col("_ck").isNull()).cast("bigint").alias("null_keys")))
 
 
 def control_totals(tables: Mapping[str, tuple[DataFrame, Column | str]], name_col: str = "table_name",
@@ -268,5 +294,5 @@ def control_totals(tables: Mapping[str, tuple[DataFrame, Column | str]], name_co
 
 def same_multiset(a: DataFrame, b: DataFrame) -> DataFrame:
     """only_in_a and only_in_b: rows of one side not matched on the other (NULL = NULL)."""
-    return a.exceptAll(b).agg(F.count(F.lit(1)).cast("bigint").alias("only_in_a")).crossJoin(
-        b.exceptAll(a).agg(F.count(F.lit(1)).cast("bigint").alias("only_in_b")))
+    return side_by_side(a.exceptAll(b).agg(F.count(F.lit(1)).cast("bigint").alias("only_in_a")),
+                        b.exceptAll(a).agg(F.count(F.lit(1)).cast("bigint").alias("only_in_b")))

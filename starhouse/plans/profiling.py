@@ -78,9 +78,9 @@ def played_pairs_in_catalogue(log: DataFrame, catalogue: DataFrame) -> DataFrame
             .select(F.col("artist").alias("a"), F.col("song").alias("s")).distinct()
     cp = catalogue.select(F.col("artist_name").alias("a"), F.col("title").alias("s")).distinct()
     matched = lp.join(cp, ["a", "s"], "left_semi")
-    return (lp.agg(F.count(F.lit(1)).cast("bigint").alias("log_pairs"))
-            .crossJoin(cp.agg(F.count(F.lit(1)).cast("bigint").alias("catalogue_pairs")))
-            .crossJoin(matched.agg(F.count(F.lit(1)).cast("bigint").alias("matched_pairs"))))
+    return Q.side_by_side(lp.agg(F.count(F.lit(1)).cast("bigint").alias("log_pairs")),
+                          cp.agg(F.count(F.lit(1)).cast("bigint").alias("catalogue_pairs")),
+                          matched.agg(F.count(F.lit(1)).cast("bigint").alias("matched_pairs")))
 
 
 def star_checks(star: dict[str, DataFrame]) -> DataFrame:

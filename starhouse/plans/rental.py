@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.text import array_literal_text
 from starhouse.functions.timeparts import date_key, is_weekend
 from starhouse.operators.keys import dense_keys
+from starhouse.operators.quality import side_by_side
 from starhouse.operators.rows import current_rows
 from starhouse.session import Tables
 
@@ -248,7 +249,7 @@ def star_matches_3nf(t: Tables) -> DataFrame:
         F.sum("sales_amount").cast("decimal(38,2)").alias("fact_total"))
     cube = month_country_cube(t).where(F.col("grouping_level") == 3).agg(
         F.sum("revenue").cast("decimal(38,2)").alias("cube_total"))
-    out = pay.crossJoin(fact).crossJoin(cube)
+    out = side_by_side(pay, fact, cube)
     agrees = ((F.col("payments") == F.col("fact_rows"))
               & F.col("payments_total").eqNullSafe(F.col("fact_total"))
               & F.col("fact_total").eqNullSafe(F.col("cube_total")))

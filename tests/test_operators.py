@@ -110,3 +110,12 @@ def test_bucketed_users_upsert_in_batches(spark, sf001, tmp_path):
     got = S.read_users(spark, table)
     want = music.users_table(music.plays(log))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_side_by_side_keeps_nulls_and_types(spark):
+    a = spark.createDataFrame([(3, None)], "x long, y string")
+    b = spark.createDataFrame([(2.5,)], "z double")
+    row = Q.side_by_side(a, b).collect()
+    assert len(row) == 1 and (row[0].x, row[0].y, row[0].z) == (3, None, 2.5)
+    plan = Q.side_by_side(a, b)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
