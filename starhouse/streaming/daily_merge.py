@@ -69,7 +69,10 @@ def merge_day(spark: SparkSession, store: str, day_log: DataFrame, catalogue: Da
     ``lookups`` (from ``catalogue_lookups``) saves re-aggregating the catalogue
     when many days are merged in a row.
     """
+    from starhouse.session import pin
     geo, vers = lookups or (music.artist_geography(catalogue), music.best_versions(catalogue))
+    # The day is read by every step below: stage it once as Parquet.
+    day_log = pin(day_log)
     plays = music.plays(day_log)
     artists_path, songs_path = f"{store}/artists", f"{store}/songs"
     plays_path, users_path = f"{store}/songplays", f"{store}/users"
