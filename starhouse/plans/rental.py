@@ -31,14 +31,20 @@ DEFAULT_AS_OF = dt.date(2018, 1, 1)
 
 # ---------------------------------------------------------------- cleaned sources
 
-def unique_payments(payment: DataFrame, cluster_by: str = "rental_id") -> DataFrame:
+def unique_payments(payment: DataFrame, cluster_by: str = "rental_id",
+                    columns: list[str] | None = None) -> DataFrame:
     """Payments with identical repeated rows counted once.
 
-    The de-duplication shuffle is hash-partitioned on ``cluster_by``, a column of
-    the rows, so a following join or aggregation on that column reuses it
-    instead of shuffling the payments a second time.  Filters on payment columns
-    are pushed below the de-duplication.
+    Repeated deliveries are whole-row copies sharing a payment_id, so only
+    ``payment_id`` and the ``columns`` a caller reads (all by default) take part,
+    and the scan reads just those.  The de-duplication shuffle is
+    hash-partitioned on ``cluster_by``, so a following join or aggregation on
+    that column reuses it instead of shuffling the payments a second time.
+    Filters on the kept columns are pushed below the de-duplication.
     """
+    if columns is not None:
+        keep = ["payment_id", cluster_by] + [c for c in columns if c not in ("payment_id", cluster_by)]
+        payment = payment.select(*keep)
     return payment.repartition(cluster_by).distinct()
 
 
@@ -109,7 +115,7 @@ def factsales(payment: DataFrame, rental: DataFrame, inventory: DataFrame, keyed
     Reports that never read ``sales_key`` pass ``keyed=False`` and skip the
     numbering pass.
     """
-    pay = unique_payments(payment)
+    pay = unique_payments(payment, columns=["customer_id", "amount", "payment_date"])
     j = pay.join(rental_copies(rental, inventory), "rental_id", "left")
     rows = j.select("payment_id", date_key("payment_date").alias("date_key"),
                     F.col("customer_id").alias("customer_key"), F.col("store_id").alias("store_key"),
@@ -241,7 +247,7 @@ def month_country_cube(t: Tables) -> DataFrame:
 
 def star_matches_3nf(t: Tables) -> DataFrame:
     """Reconcile distinct payments, the fact and the cube's grand total."""
-    pay = unique_payments(t.payment).agg(
+    pay = unique_payments(t.payment, columns=["amount"]).agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
         F.sum("amount").cast("decimal(38,2)").alias("payments_total"))
     fact = factsales(t.payment, t.rental, t.inventory, keyed=False).agg(
@@ -260,7 +266,7 @@ def star_matches_3nf(t: Tables) -> DataFrame:
 
 def top_films_3nf(t: Tables, k: int = 10) -> DataFrame:
     """Top grossing films straight from payments through rental and copy."""
-    pay = unique_payments(t.payment).select("rental_id", "amount")
+    pay = unique_payments(t.payment, columns=["amount"]).select("rental_id", "amount")
     j = (pay.join(t.rental.select("rental_id", "inventory_id"), "rental_id", "left")
          .join(t.inventory.select("inventory_id", "film_id"), "inventory_id", "left")
          .join(t.film.select("film_id", "title"), "film_id", "left"))
@@ -269,7 +275,7 @@ def top_films_3nf(t: Tables, k: int = 10) -> DataFrame:
 
 
 def _paid_by_city(t: Tables) -> DataFrame:
-    pay = unique_payments(t.payment, "customer_id")
+    pay = unique_payments(t.payment, "customer_id", ["rental_id", "amount", "payment_date"])
     cur = current_customers(t.renter).select("customer_id", "address_id")
     return pay.join(cur, "customer_id", "inner").join(t.address.select("address_id", "city"), "address_id", "inner")
 

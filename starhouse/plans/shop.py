@@ -134,7 +134,8 @@ def customer_balance(renter: DataFrame, rental: DataFrame, inventory: DataFrame,
     fees = rf.groupBy("customer_id").agg(
         F.coalesce(F.sum("rental_rate"), F.lit(0)).cast("decimal(38,2)").alias("fees"),
         F.sum(late).cast("decimal(38,2)").alias("late_fees"))
-    paid = unique_payments(payment, "customer_id").where(F.col("payment_date") <= cutoff).groupBy("customer_id").agg(
+    pay = unique_payments(payment, "customer_id", ["amount", "payment_date"])
+    paid = pay.where(F.col("payment_date") <= cutoff).groupBy("customer_id").agg(
         F.sum("amount").cast("decimal(38,2)").alias("paid"))
     customers = renter.select("customer_id").distinct()
     j = customers.join(fees, "customer_id", "left").join(paid, "customer_id", "left")
@@ -161,7 +162,8 @@ def rewards_report(payment: DataFrame, renter: DataFrame, min_purchases: int, mi
         raise ValueError("minimum purchases and minimum amount must both be non-zero")
     first, last = reward_month(as_of)
     day = F.to_date("payment_date")
-    pay = unique_payments(payment, "customer_id").where((day >= F.lit(first)) & (day <= F.lit(last)))
+    pay = unique_payments(payment, "customer_id", ["amount", "payment_date"]) \
+        .where((day >= F.lit(first)) & (day <= F.lit(last)))
     qual = pay.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")) \
               .where((F.col("n") > min_purchases) & (F.col("total") > F.lit(min_amount).cast("decimal(20,2)")))
     return current_customers(renter).join(qual.select("customer_id"), "customer_id", "left_semi")
@@ -251,7 +253,7 @@ def staff_list(staff: DataFrame, address: DataFrame) -> DataFrame:
 
 
 def _paid_copies(t: Tables) -> DataFrame:
-    pay = unique_payments(t.payment).select("rental_id", "amount")
+    pay = unique_payments(t.payment, columns=["amount"]).select("rental_id", "amount")
     return (pay.join(t.rental.select("rental_id", "inventory_id"), "rental_id", "inner")
             .join(t.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id", "inner"))
 
@@ -366,7 +368,7 @@ def shop_control_totals(t: Tables) -> DataFrame:
 
 def payment_time_coverage(payment: DataFrame) -> DataFrame:
     """Distinct payments, first and last payment time, and distinct payment days."""
-    pay = unique_payments(payment)
+    pay = unique_payments(payment, columns=["payment_date"])
     return pay.agg(F.count(F.lit(1)).cast("bigint").alias("payments"),
                    F.min("payment_date").alias("first_payment"), F.max("payment_date").alias("last_payment"),
                    F.count_distinct(F.to_date("payment_date")).cast("bigint").alias("days"))
