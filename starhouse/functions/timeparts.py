@@ -12,6 +12,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a Python datetime (or date), built from its
+    text so that neither the process's nor the session's time zone shifts it."""
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def epoch_ms_to_second(ts) -> Column:
     """Epoch milliseconds -> timestamp without zone, cut down to the whole second.
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.text import capitalize, concat_strict, group_concat_distinct
+from starhouse.functions.timeparts import ntz_literal
 from starhouse.operators import quality as Q
 from starhouse.operators.rows import duplicate_rows
 from starhouse.plans.rental import CURRENT_CUSTOMERS_CTE, current_customers, unique_payments
@@ -122,7 +123,7 @@ def customer_balance(renter: DataFrame, rental: DataFrame, inventory: DataFrame,
     returned rentals only.  Fees and payments are aggregated per customer
     separately (partial aggregation) and joined once.
     """
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = ntz_literal(as_of)
     r = rental.where(F.col("rental_date") <= cutoff).select("customer_id", "inventory_id", "rental_date",
                                                              "return_date")
     films = inventory.select("inventory_id", "film_id").join(
@@ -217,7 +218,8 @@ def apply_updates(df: DataFrame, changes: DataFrame, key: str, as_of: dt.datetim
         if c in changed:
             cols.append(F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).cast(df.schema[c].dataType).alias(c))
         elif c == stamp:
-            cols.append(F.when(hit, F.lit(as_of).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c))
+            stamp_value = ntz_literal(as_of).cast(df.schema[c].dataType)
+            cols.append(F.when(hit, stamp_value).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
     return j.select(*cols)

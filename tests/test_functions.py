@@ -83,3 +83,14 @@ def test_apply_updates_and_conform(spark):
     assert out == {1: ("a@x", dt.datetime(2017, 1, 1)), 2: (None, dt.datetime(2018, 5, 5))}
     c = conform(df.select("id"), df.schema, {"email": "none"}).collect()[0]
     assert c.email == "none" and c.last_update is None
+
+
+def test_ntz_literal_ignores_time_zones(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = spark.range(1).select(TP.ntz_literal(dt.datetime(2017, 7, 1, 0, 0)).alias("a"),
+                                    TP.ntz_literal(dt.date(1997, 12, 1)).alias("b")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got.a == dt.datetime(2017, 7, 1, 0, 0) and got.b == dt.datetime(1997, 12, 1, 0, 0)
