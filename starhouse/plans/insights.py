@@ -85,6 +85,22 @@ def daily_plays_by_level(log: DataFrame) -> DataFrame:
     return g.select("day", *[F.coalesce(F.col(lv), F.lit(0)).cast("bigint").alias(f"{lv}_plays") for lv in LEVELS])
 
 
+def hourly_activity(log: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per weekday (Sunday 0) and hour of day, for
+    planning the app's capacity.  The distinct count is planned as a two-phase
+    aggregate over (weekday, hour, listener), so no cell gathers its listeners
+    in one task."""
+    from starhouse.functions.timeparts import weekday_sunday0
+    p = music.unique_plays(log, ["ts", "userId"]).withColumn("_t", epoch_ms_to_second("ts"))
+    return p.groupBy(weekday_sunday0("_t").alias("weekday"), F.hour("_t").alias("hour")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("plays"), F.count_distinct("userId").cast("bigint").alias("listeners"))
+
+
+def hourly_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays and listeners by weekday and hour."""
+    return hourly_activity(Tables(spark, source_dir).log_data)
+
+
 def session_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plays and listening time per session."""
     return session_summary(Tables(spark, source_dir).log_data)
@@ -154,3 +170,10 @@ SELECT CAST(make_timestamp(CAST(floor(ts / 1000) AS BIGINT) * 1000000) AS DATE)
        CAST(count_if(level = 'free') AS BIGINT) AS free_plays, CAST(count_if(level = 'paid') AS BIGINT) AS paid_plays
 FROM {_PLAYS} GROUP BY 1
 """
+
+HOURLY_ACTIVITY_SQL = f"""
+WITH p AS (SELECT make_timestamp(CAST(floor(ts / 1000) AS BIGINT) * 1000000) AS t, userId FROM {_PLAYS})
+SELECT CAST(dayofweek(t) AS INTEGER) AS weekday, CAST(hour(t) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS plays,
+       CAST(count(DISTINCT userId) AS BIGINT) AS listeners
+FROM p GROUP BY 1, 2
+"""

@@ -13,6 +13,7 @@ CASES = [
     (I.store_monthly_revenue_job, I.STORE_MONTHLY_REVENUE_SQL),
     (I.session_summary_job, I.SESSION_SUMMARY_SQL),
     (I.daily_plays_by_level_job, I.DAILY_PLAYS_BY_LEVEL_SQL),
+    (I.hourly_activity_job, I.HOURLY_ACTIVITY_SQL),
 ]
 
 
