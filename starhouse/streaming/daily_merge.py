@@ -49,10 +49,11 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _next_key(df: DataFrame, col: str) -> int:
-    """One more than the largest stored key (a single aggregated value)."""
-    top = df.agg(F.max(col)).first()[0]
-    return 1 if top is None else int(top) + 1
+def _next_keys(artists: DataFrame, songs: DataFrame) -> tuple[int, int]:
+    """One more than the largest stored artist and song keys, in one job."""
+    from starhouse.operators.quality import side_by_side
+    row = side_by_side(artists.agg(F.max("artist_id").alias("a")), songs.agg(F.max("song_id").alias("s"))).first()
+    return (1 if row["a"] is None else int(row["a"]) + 1), (1 if row["s"] is None else int(row["s"]) + 1)
 
 
 def catalogue_lookups(catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -78,21 +79,22 @@ def merge_day(spark: SparkSession, store: str, day_log: DataFrame, catalogue: Da
     plays_path, users_path = f"{store}/songplays", f"{store}/users"
 
     artists = _read(spark, artists_path, ARTISTS_SCHEMA)
+    songs = _read(spark, songs_path, SONGS_SCHEMA)
+    next_artist, next_song = _next_keys(artists, songs)
     names = plays.where(F.col("artist").isNotNull()).select(F.col("artist").alias("name")).distinct()
     new_names = names.join(artists.select("name"), "name", "left_anti")
     new_artists = new_names.join(geo, new_names["name"] == geo["artist_name"], "left").drop("artist_name")
-    dense_keys(new_artists, "artist_id", [F.col("name").desc()], start=_next_key(artists, "artist_id")) \
+    dense_keys(new_artists, "artist_id", [F.col("name").desc()], start=next_artist) \
         .select(*ARTISTS_SCHEMA.names).write.mode("append").parquet(artists_path)
     artists = _read(spark, artists_path, ARTISTS_SCHEMA)
 
-    songs = _read(spark, songs_path, SONGS_SCHEMA)
     pairs = music.played_pairs(plays, artists)
     new_pairs = pairs.join(songs.select("title", "artist_id"), ["title", "artist_id"], "left_anti")
     new_songs = new_pairs.join(
         vers, (new_pairs["title"] == vers["title"]) & (new_pairs["artist"] == vers["artist_name"]), "left"
     ).select(new_pairs["title"], "artist_id", F.nullif(vers["year"], F.lit(0)).alias("year"), vers["duration"])
     dense_keys(new_songs, "song_id", [F.col("title").asc(), F.col("artist_id").asc()],
-               start=_next_key(songs, "song_id")).select(*SONGS_SCHEMA.names) \
+               start=next_song).select(*SONGS_SCHEMA.names) \
         .write.mode("append").parquet(songs_path)
     songs = _read(spark, songs_path, SONGS_SCHEMA)
 
