@@ -119,3 +119,13 @@ def test_side_by_side_keeps_nulls_and_types(spark):
     assert len(row) == 1 and (row[0].x, row[0].y, row[0].z) == (3, None, 2.5)
     plan = Q.side_by_side(a, b)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_broadcast_only_below_the_size_check(spark):
+    from starhouse.operators.joins import broadcast_if_small, estimated_bytes
+    small = spark.range(10).withColumnRenamed("id", "k")
+    assert estimated_bytes(small) is not None
+    hinted = broadcast_if_small(small, max_bytes=1 << 20)
+    unhinted = broadcast_if_small(small, max_bytes=1)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in unhinted._jdf.queryExecution().analyzed().toString().lower()
