@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.text import documents, map_batches
+from starhouse.llm.text import annotate, documents, map_batches
 
 #: Letter sequences are counted in this many buckets per language.
 BUCKETS = 1 << 15
@@ -152,56 +152,56 @@ def _best_paths(scores: np.ndarray, ranges: np.ndarray, penalty: float) -> np.nd
     return labels
 
 
-PREDICTED_SCHEMA = "doc_id long, lang_pred string, score double, spans array<struct<lang:string,start:long,end:long>>"
+#: Columns that identification adds.
+FOUND = "lang_pred string, score double, spans array<struct<lang:string,start:long,end:long>>"
 _SPAN = pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
+def _label(texts: list[str], model: LanguageModel, penalty: float) -> list[pa.Array]:
+    """Main language, its share and the spans of each text."""
+    chunk, n, k = _Chunk(texts), len(texts), len(model.langs)
+    names = np.array([*model.langs, UNDETERMINED], object)
+    if k and len(chunk.first):
+        scores = np.add.reduceat(model.scores[chunk.bucket], chunk.first, axis=0)
+        scores[~model.allowed[chunk.script]] = -1e6
+        labels = _best_paths(scores, chunk.word_range, penalty)
+    else:
+        labels = np.full(len(chunk.first), k, np.int8)
+    text_of = np.repeat(np.arange(n), np.diff(chunk.word_range))
+    letters = np.bincount(text_of * (k + 1) + labels, weights=chunk.length, minlength=n * (k + 1)).reshape(n, k + 1)
+    total = letters.sum(axis=1)
+    best = np.where(total > 0, letters.argmax(axis=1), k)
+    score = np.where((total > 0) & (best < k), letters.max(axis=1) / np.maximum(total, 1), 0.0)
+    # A span starts with a text's first word and wherever the label changes.
+    opens = np.ones(len(labels), bool)
+    opens[1:] = (labels[1:] != labels[:-1]) | (text_of[1:] != text_of[:-1])
+    begin = np.flatnonzero(opens)
+    last = np.append(begin[1:], len(labels))[:len(begin)] - 1
+    base = chunk.text_start[text_of[begin]]
+    spans = pa.StructArray.from_arrays(
+        [pa.array(names[labels[begin]], pa.string()), pa.array(chunk.start[begin] - base),
+         pa.array(chunk.start[last] + chunk.length[last] - base)], fields=list(_SPAN))
+    offsets = np.searchsorted(text_of[begin], np.arange(n + 1)).astype(np.int32)
+    return [pa.array(names[best], pa.string()), pa.array(score), pa.ListArray.from_arrays(pa.array(offsets), spans)]
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> DataFrame:
     """Label the stretches of each text by language, and the text by its main one.
 
-    Returns one row per input row: ``doc_id``, ``lang_pred`` (the language with most
-    letters, or ``und`` for null texts and texts without a letter), ``score`` (its share
-    of the letters) and ``spans`` (language, start and end in code points).
+    Returns all columns of ``docs`` and ``lang_pred`` (the language with most letters, or
+    ``und`` for null texts and texts without a letter), ``score`` (its share of the letters)
+    and ``spans`` (language, start and end in code points).
 
     A word's script leaves the languages written in it; letter sequences score these;
     and the path through a text's words pays ``penalty`` for every change of language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start():
         known = shared.value
-        names = np.array([*known.langs, UNDETERMINED], object)
-        k = len(known.langs)
-        for batch in batches:
-            for first, texts in _chunks(batch.column(1).to_pylist()):
-                chunk, n = _Chunk(texts), len(texts)
-                if k and len(chunk.first):
-                    scores = np.add.reduceat(known.scores[chunk.bucket], chunk.first, axis=0)
-                    scores[~known.allowed[chunk.script]] = -1e6
-                    labels = _best_paths(scores, chunk.word_range, penalty)
-                else:
-                    labels = np.full(len(chunk.first), k, np.int8)
-                text_of = np.repeat(np.arange(n), np.diff(chunk.word_range))
-                letters = np.bincount(text_of * (k + 1) + labels, weights=chunk.length, minlength=n * (k + 1)).reshape(n, k + 1)
-                total = letters.sum(axis=1)
-                best = np.where(total > 0, letters.argmax(axis=1), k)
-                score = np.where(total > 0, letters.max(axis=1) / np.maximum(total, 1), 0.0)
-                # A span starts with a text's first word and wherever the label changes.
-                opens = np.ones(len(labels), bool)
-                opens[1:] = (labels[1:] != labels[:-1]) | (text_of[1:] != text_of[:-1])
-                begin = np.flatnonzero(opens)
-                last = np.append(begin[1:], len(labels))[:len(begin)] - 1
-                base = chunk.text_start[text_of[begin]]
-                spans = pa.StructArray.from_arrays(
-                    [pa.array(names[labels[begin]], pa.string()), pa.array(chunk.start[begin] - base),
-                     pa.array(chunk.start[last] + chunk.length[last] - base)], fields=list(_SPAN))
-                offsets = np.searchsorted(text_of[begin], np.arange(n + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, n), pa.array(names[best], pa.string()), pa.array(score),
-                     pa.ListArray.from_arrays(pa.array(offsets), spans)], names=["doc_id", "lang_pred", "score", "spans"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return map_batches(texts, run, PREDICTED_SCHEMA)
+        return lambda texts: ((first, _label(part, known, penalty)) for first, part in _chunks(texts))
+
+    return annotate(docs, start, FOUND)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -213,5 +213,5 @@ def identify_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Languages of all documents, learned from the four fifths that are not held out."""
     docs = documents(spark, tables_dir)
     model = train_language_model(docs.where(~held_out(F.col("doc_id"))))
-    found = identify_languages(docs, model)
+    found = identify_languages(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), model)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "spans")

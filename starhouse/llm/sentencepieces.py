@@ -14,13 +14,15 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.text import documents, map_batches
+from starhouse.llm.text import annotate, documents
 
 SPACE = "▁"
 #: Words whose pieces a worker keeps; beyond it the cache starts anew.
 CACHED_WORDS = 400_000
 #: Marks a piece that starts with no other piece.
 _NO_SHORTER = -2
+#: Results that go back to Spark together.
+TEXTS_AT_ONCE = 500
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -222,16 +224,13 @@ def _encoded(text: str, words: _Words) -> tuple[str, str]:
     return ",".join(ids), "".join(texts)[1:]
 
 
-ENCODED_SCHEMA = "doc_id long, n_tokens long, ids string, decoded string"
-DIGEST_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-
-
 def encode_pieces(docs: DataFrame, model_path: str, digests: bool = False) -> DataFrame:
     """Encode whole texts to piece ids and decode them again.
 
-    Returns one row per input row: ``doc_id``, ``n_tokens``, ``ids`` (decimal, joined by
-    commas) and ``decoded``, or with ``digests`` the SHA-256 of the last two in their
-    place. Null and empty texts have no ids. No begin or end ids are added.
+    Returns all columns of ``docs`` and ``n_tokens``, ``ids`` (decimal, joined by commas) and
+    ``decoded``, or with ``digests`` the SHA-256 of the last two in their place, named
+    ``ids_sha256`` and ``decoded_sha256``. Null and empty texts have no ids. No begin or end
+    ids are added.
 
     Words repeat, so each worker keeps the pieces of the words it has met, up to a
     bound; texts stay where they were read and nothing is shuffled.
@@ -239,28 +238,31 @@ def encode_pieces(docs: DataFrame, model_path: str, digests: bool = False) -> Da
     with open(model_path, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start():
         words = _words_of(model.value)
-        for batch in batches:
-            ids, decoded = [], []
-            for text in batch.column(1).to_pylist():
-                a, b = _encoded(text or "", words)
-                ids.append(a)
-                decoded.append(b)
-                if len(words) > CACHED_WORDS:
-                    words.clear()
-            counts = [x.count(",") + 1 if x else 0 for x in ids]
-            if digests:
-                ids = [hashlib.sha256(x.encode()).hexdigest() for x in ids]
-                decoded = [hashlib.sha256(x.encode()).hexdigest() for x in decoded]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
-                names=["doc_id", "n_tokens", *(("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded"))])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return map_batches(texts, run, DIGEST_SCHEMA if digests else ENCODED_SCHEMA)
+
+        def run(texts: list[str | None]) -> Iterator[tuple[int, list[pa.Array]]]:
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                counts, ids, decoded = [], [], []
+                for text in texts[first:first + TEXTS_AT_ONCE]:
+                    pair = _encoded(text or "", words)
+                    counts.append(pair[0].count(",") + 1 if pair[0] else 0)
+                    if digests:
+                        pair = tuple(hashlib.sha256(x.encode()).hexdigest() for x in pair)
+                    ids.append(pair[0])
+                    decoded.append(pair[1])
+                    if len(words) > CACHED_WORDS:
+                        words.clear()
+                yield first, [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
+
+        return run
+
+    names = ("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded")
+    return annotate(docs, start, f"n_tokens long, {names[0]} string, {names[1]} string")
 
 
 def encode_pieces_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of the ids and the decoded text of every document, with the 32k piece model."""
-    return encode_pieces(documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), digests=True)
+    docs = documents(spark, tables_dir).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_pieces(docs, model, digests=True).drop("text")
