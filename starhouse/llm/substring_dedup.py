@@ -129,15 +129,22 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not parts["rank"]:
         return
     rank, around, doc, key, at = (np.concatenate(parts.pop(name)) for name in list(_TYPES))
-    order = np.lexsort((doc, around, rank))
+    # Most ranks belong to one document; only the others are looked at closely.
+    order = np.argsort(rank)
+    opens = np.append(True, np.diff(rank[order]) != 0)
+    first, sorted_doc = np.flatnonzero(opens), doc[order]
+    several = np.maximum.reduceat(sorted_doc, first) > np.minimum.reduceat(sorted_doc, first)
+    order = order[several[np.cumsum(opens) - 1]]
+    if not len(order):
+        return
+    order = order[np.lexsort((doc[order], around[order], rank[order]))]
     rank, around, doc = rank[order], around[order], doc[order]
     new_rank = np.append(True, rank[1:] != rank[:-1])
     new_around = new_rank | np.append(True, around[1:] != around[:-1])
     repeated = doc > doc[np.flatnonzero(new_around)][np.cumsum(new_around) - 1]
     first, group = np.flatnonzero(new_rank), np.cumsum(new_rank) - 1
-    several = np.maximum.reduceat(doc, first) > np.minimum.reduceat(doc, first)
     varied = np.add.reduceat(new_around.astype(np.int64), first) > 1
-    found = repeated | (several & varied)[group]
+    found = repeated | varied[group]
     taken = order[found]
     for a in range(0, len(taken), 200_000):
         part = taken[a:a + 200_000]
@@ -193,16 +200,26 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     near = _shared(texts.where(F.length("text") > 0), anchors, buckets)
 
     def full_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reach = np.arange(REACH + 1)
         for batch in batches:
-            for doc_id, key, text, open_at in zip(*(c.to_pylist() for c in batch.columns)):
-                data = np.frombuffer(text.encode(), np.uint8)
-                at = np.unique((np.array(open_at)[:, None] - np.arange(REACH + 1)).ravel())
-                at = at[(at >= 0) & (at <= len(data) - LENGTH)]
-                # Only the stretches around open positions are ranked.
-                cut = np.flatnonzero(np.diff(at) > LENGTH) + 1
-                rank = np.concatenate([prefix_ranks(data[run[0]:run[-1] + LENGTH])[1][run - run[0]] for run in np.split(at, cut)])
-                same = np.full(len(at), doc_id), np.full(len(at), key)
-                yield _bundles(buckets, rank=rank, around=np.zeros(len(at)), doc_id=same[0], text_key=same[1], at=at)
+            ids, keys, texts, near_at = (c.to_pylist() for c in batch.columns)
+            for first, part in _chunks([t.encode() for t in texts]):
+                size = np.array([len(t) for t in part])
+                begin = np.cumsum(size) - size
+                count = [len(x) for x in near_at[first:first + len(part)]]
+                doc = np.repeat(np.arange(len(part)), count)
+                at = np.concatenate(near_at[first:first + len(part)]).astype(np.int64)[:, None] - reach
+                fits = (at >= 0) & (at <= (size[doc] - LENGTH)[:, None])
+                at = np.unique((at + begin[doc][:, None])[fits])
+                # Ranks are taken only of the bytes that these strings cover, moved together.
+                edges = np.zeros(int(size.sum()) + 1, np.int32)
+                edges[at] += 1
+                edges[at + LENGTH] -= 1
+                used = np.cumsum(edges[:-1]) > 0
+                rank = prefix_ranks(np.frombuffer(b"".join(part), np.uint8)[used])[1][(np.cumsum(used) - 1)[at]]
+                doc = np.searchsorted(begin + size, at, side="right")
+                yield _bundles(buckets, rank=rank, around=np.zeros(len(at)), doc_id=np.array(ids[first:first + len(part)])[doc],
+                               text_key=np.array(keys[first:first + len(part)])[doc], at=at - begin[doc])
 
     key = ["doc_id", "text_key"]
     unsettled = near.where("not repeated").groupBy(key).agg(F.collect_set("at").alias("open"))
