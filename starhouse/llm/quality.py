@@ -87,9 +87,11 @@ def learn_thresholds(rated: DataFrame, spread: float = 3.0, least_rows: int = 50
 
     merged = [F.sum("rows").alias("rows"), *[F.kll_merge_agg_double(F.col(m)).alias(m) for m in MEASURES]]
     by_lang = limits(sketches.groupBy("lang").agg(*merged), "of_lang").select(F.col("lang").alias("l"), "of_lang")
-    overall = limits(sketches.groupBy(F.lit(1).alias("one")).agg(*merged), "of_all").select("one", "of_all")
-    own = limits(sketches, "of_source").withColumn("one", F.lit(1))
-    return (own.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).join(overall, "one")
+    # Four numbers, so they travel as literals.
+    overall = limits(sketches.agg(*merged), "of_all").first()["of_all"]
+    of_all = F.lit(None) if overall is None else F.struct(*[F.lit(overall[m]).alias(m) for m in MEASURES])
+    own = limits(sketches, "of_source").withColumn("of_all", of_all)
+    return (own.join(by_lang, F.col("lang").eqNullSafe(F.col("l")))
             .select(F.col("lang").alias("t_lang"), F.col("source").alias("t_source"),
                     F.coalesce("of_source", "of_lang", "of_all").alias("limits")))
 
