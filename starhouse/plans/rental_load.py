@@ -25,11 +25,13 @@ STAR_ORDER = ["dimdate", "dimcustomer", "dimstore", "dimmovie", "factsales"]
 # Columns of the rental star declared NOT NULL.
 NOT_NULL = {
     "dimdate": ["date_key", "date", "year", "quarter", "month", "day", "week", "is_weekend"],
-    "dimcustomer": ["customer_key", "customer_id", "first_name", "last_name", "create_date", "start_date",
-                    "end_date"],
-    "dimstore": ["store_key", "store_id", "start_date", "end_date"],
-    "dimmovie": ["movie_key", "film_id", "title", "rental_duration"],
-    "factsales": ["sales_key", "date_key", "customer_key", "sales_amount"],
+    "dimcustomer": ["customer_key", "customer_id", "first_name", "last_name", "address", "district", "city",
+                    "country", "phone", "create_date", "start_date", "end_date"],
+    "dimstore": ["store_key", "store_id", "address", "district", "city", "country", "manager_first_name",
+                 "manager_last_name", "start_date", "end_date"],
+    "dimmovie": ["movie_key", "film_id", "title", "description", "language_id", "rental_duration", "rating",
+                 "special_features"],
+    "factsales": ["sales_key", "date_key", "customer_key", "store_key", "movie_key", "sales_amount"],
 }
 
 # Fact keys and the dimension key each must find.

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.functions.text import capitalize, concat_strict, group_concat_distinct
+from starhouse.functions.text import capitalize, concat_strict, group_concat_distinct, sorted_join
 from starhouse.functions.timeparts import ntz_literal
 from starhouse.operators import quality as Q
 from starhouse.operators.rows import duplicate_rows
@@ -292,48 +292,63 @@ def category_film_titles(category: DataFrame, film_category: DataFrame, film: Da
     return category.select("category_id", "name").join(titles, "category_id", "left")
 
 
-def film_list(film: DataFrame, film_category: DataFrame, category: DataFrame,
-              film_actor: DataFrame | None = None, actor: DataFrame | None = None,
-              nicer: bool = False) -> DataFrame:
+def film_list(film: DataFrame, film_category: DataFrame, category: DataFrame, film_actor: DataFrame,
+              actor: DataFrame, nicer: bool = False) -> DataFrame:
     """One row per film and category with price, length, rating and its cast as text.
 
-    Films without a category drop out.  With cast tables, films without an
-    actor drop out too and ``actors`` joins the distinct names in sorted order;
-    ``nicer=True`` capitalises names and writes them without a space between
-    first and last.  Without cast tables ``actors`` is NULL.
+    Films without a category or a cast drop out.  ``actors`` joins the names of the cast in
+    code-point order, namesakes included; ``nicer=True`` capitalises names and writes them
+    without a space between first and last.
     """
-    j = (film.join(film_category.select("film_id", "category_id"), "film_id", "inner")
-         .join(category.select("category_id", F.col("name").alias("category")), "category_id", "inner"))
-    if film_actor is not None and actor is not None:
-        if nicer:
-            name = F.concat(capitalize("first_name"), capitalize("last_name"))
-        else:
-            name = concat_strict("first_name", F.lit(" "), "last_name")
-        cast = film_actor.join(actor, "actor_id", "inner").groupBy("film_id").agg(
-            group_concat_distinct(name).alias("actors"))
-        j = j.join(cast, "film_id", "inner")
+    if nicer:
+        name = F.concat(capitalize("first_name"), capitalize("last_name"))
     else:
-        j = j.withColumn("actors", F.lit(None).cast("string"))
-    return j.select(F.col("film_id").alias("fid"), "title", "description", "category",
-                    F.col("rental_rate").alias("price"), "length", "rating", "actors")
+        name = concat_strict("first_name", F.lit(" "), "last_name")
+    cast = (film_actor.select("film_id", "actor_id").distinct().join(actor, "actor_id", "inner").groupBy("film_id")
+            .agg(sorted_join(F.collect_list(name)).alias("actors")))
+    kinds = film_category.select("film_id", "category_id").distinct().join(
+        category.select("category_id", F.col("name").alias("category")), "category_id", "inner")
+    return film.join(kinds, "film_id", "inner").join(cast, "film_id", "inner").select(
+        F.col("film_id").alias("fid"), "title", "description", "category",
+        F.col("rental_rate").alias("price"), "length", "rating", "actors")
 
 
 def actor_info(actor: DataFrame, film_actor: DataFrame, film_category: DataFrame, category: DataFrame,
                film: DataFrame) -> DataFrame:
-    """Per actor, 'Category: title, title' groups joined by '; '; NULL without films.
+    """Per actor, 'Category: title, title' groups joined by ', '; NULL without films.
 
     Titles are joined per (actor, category) first, then categories per actor:
     two partial aggregations instead of one group holding every title.
     """
-    per_cat = (film_actor.join(film_category, "film_id", "inner").join(category, "category_id", "inner")
+    per_cat = (film_actor.select("actor_id", "film_id").join(film_category.select("film_id", "category_id"), "film_id", "inner")
+               .join(category.select("category_id", "name"), "category_id", "inner")
                .join(film.select("film_id", "title"), "film_id", "inner")
                .groupBy("actor_id", F.col("name").alias("category"))
                .agg(group_concat_distinct("title").alias("titles")))
     per_actor = per_cat.groupBy("actor_id").agg(
-        group_concat_distinct(F.concat(F.col("category"), F.lit(": "), F.col("titles")), "; ").alias("film_info"))
+        group_concat_distinct(F.concat(F.col("category"), F.lit(": "), F.col("titles"))).alias("film_info"))
     return actor.select("actor_id", "first_name", "last_name").join(per_actor, "actor_id", "left")
 
 
+def sales_customer_store_city(t: Tables) -> DataFrame:
+    """Revenue by the customer's city and the city of the store that holds the rented copy.
+
+    The address table serves both roles. A failed lookup leaves that side's city null.
+    """
+    def city(frame: DataFrame, key: str, role: str) -> DataFrame:
+        place = t.address.select("address_id", F.col("city_id").alias(f"{role}_city_id"), F.col("city").alias(f"{role}_city"))
+        return frame.select(key, "address_id").join(place, "address_id", "left").drop("address_id")
+
+    pay = unique_payments(t.payment, columns=["customer_id", "amount"])
+    copies = (t.rental.select("rental_id", "inventory_id")
+              .join(t.inventory.select("inventory_id", "store_id"), "inventory_id", "left").drop("inventory_id"))
+    placed = (pay.join(copies, "rental_id", "left").join(city(current_customers(t.renter), "customer_id", "customer"), "customer_id", "left")
+              .join(city(t.store, "store_id", "store"), "store_id", "left"))
+    return placed.groupBy("customer_city_id", "customer_city", "store_city_id", "store_city").agg(
+        F.count("*").alias("payments"), F.countDistinct("customer_id").alias("customers"),
+        F.sum("amount").cast("decimal(15,2)").alias("revenue"))
+
+
 # ---------------------------------------------------------------- checks
 
 def film_column_rules(film: DataFrame) -> DataFrame:
@@ -489,15 +504,26 @@ def payment_time_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def film_list_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The film list of the shop tables (no cast tables: actors is NULL)."""
+    """The film list of the shop tables."""
     t = Tables(spark, source_dir)
-    return film_list(t.film, t.film_category, t.category)
+    return film_list(t.film, t.film_category, t.category, t.film_actor, t.actor)
 
 
 def nicer_film_list_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The film list with capitalised names (no cast tables: actors is NULL)."""
+    """The film list of the shop tables with capitalised names."""
     t = Tables(spark, source_dir)
-    return film_list(t.film, t.film_category, t.category, nicer=True)
+    return film_list(t.film, t.film_category, t.category, t.film_actor, t.actor, nicer=True)
+
+
+def actor_info_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films of every actor by category."""
+    t = Tables(spark, source_dir)
+    return actor_info(t.actor, t.film_actor, t.film_category, t.category, t.film)
+
+
+def sales_customer_store_city_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue between the cities of customers and stores."""
+    return sales_customer_store_city(Tables(spark, source_dir))
 
 
 def top_districts_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -614,10 +640,24 @@ WITH pay AS (SELECT DISTINCT * FROM payment)
 SELECT CAST(count(*) AS BIGINT) AS payments, min(payment_date) AS first_payment, max(payment_date) AS last_payment,
        CAST(count(DISTINCT CAST(payment_date AS DATE)) AS BIGINT) AS days FROM pay
 """
-FILM_LIST_SQL = """
-SELECT f.film_id AS fid, f.title, f.description, c.name AS category, f.rental_rate AS price, f.length, f.rating,
-       CAST(NULL AS VARCHAR) AS actors
-FROM film f JOIN film_category fc ON fc.film_id = f.film_id JOIN category c ON c.category_id = fc.category_id
+_FILM_LIST_SQL = """
+SELECT f.film_id AS fid, f.title, f.description, c.name AS category, f.rental_rate AS price, f.length, f.rating, p.actors
+FROM film f JOIN (SELECT DISTINCT film_id, category_id FROM film_category) fc ON fc.film_id = f.film_id
+JOIN category c ON c.category_id = fc.category_id
+JOIN (SELECT film_id, string_agg(name, ', ' ORDER BY name) AS actors FROM (
+  SELECT DISTINCT fa.film_id, fa.actor_id, {name} AS name FROM film_actor fa JOIN actor a ON a.actor_id = fa.actor_id)
+  GROUP BY film_id) p ON p.film_id = f.film_id
+"""
+FILM_LIST_SQL = _FILM_LIST_SQL.format(name="a.first_name || ' ' || a.last_name")
+NICER_FILM_LIST_SQL = _FILM_LIST_SQL.format(
+    name="upper(a.first_name[1]) || lower(a.first_name[2:]) || upper(a.last_name[1]) || lower(a.last_name[2:])")
+ACTOR_INFO_SQL = """
+SELECT a.actor_id, a.first_name, a.last_name, i.film_info FROM actor a LEFT JOIN (
+  SELECT actor_id, string_agg(name || ': ' || titles, ', ' ORDER BY name || ': ' || titles) AS film_info FROM (
+    SELECT actor_id, name, string_agg(title, ', ' ORDER BY title) AS titles FROM (
+      SELECT DISTINCT fa.actor_id, c.name, f.title FROM film_actor fa JOIN film_category fc ON fc.film_id = fa.film_id
+      JOIN category c ON c.category_id = fc.category_id JOIN film f ON f.film_id = fa.film_id)
+    GROUP BY actor_id, name) GROUP BY actor_id) i ON i.actor_id = a.actor_id
 """
 TOP_DISTRICTS_SQL = """
 SELECT district, CAST(count(*) AS BIGINT) AS n FROM address WHERE district IS NOT NULL

@@ -17,8 +17,8 @@ from starhouse.session import Tables
 VIEWS = {
     "customer_list": lambda t: shop.customer_list(t.renter, t.address),
     "staff_list": lambda t: shop.staff_list(t.staff, t.address),
-    "film_list": lambda t: shop.film_list(t.film, t.film_category, t.category),
-    "nicer_but_slower_film_list": lambda t: shop.film_list(t.film, t.film_category, t.category, nicer=True),
+    "film_list": lambda t: shop.film_list(t.film, t.film_category, t.category, t.film_actor, t.actor),
+    "nicer_but_slower_film_list": lambda t: shop.film_list(t.film, t.film_category, t.category, t.film_actor, t.actor, nicer=True),
     "sales_by_film_category": shop.sales_by_film_category,
     "sales_by_store": shop.sales_by_store,
     "category_film_titles": lambda t: shop.category_film_titles(t.category, t.film_category, t.film),

@@ -31,6 +31,16 @@ def test_star_build_rejects_orphans(spark, sf001, tmp_path):
     assert not spark.catalog.tableExists("rental_broken.dimdate")
 
 
+def test_star_build_rejects_sales_without_a_copy(spark, sf001, tmp_path):
+    class Broken(Tables):
+        @property
+        def inventory(self):
+            return Tables(self.spark, self.source_dir).inventory.where(F.col("inventory_id") % 5 != 0)
+    with pytest.raises(rental_load.StarRejected, match="store_key:not_null"):
+        rental_load.build_and_store(spark, Broken(spark, sf001), "rental_no_copy", str(tmp_path / "ns"))
+    assert not spark.catalog.tableExists("rental_no_copy.factsales")
+
+
 def test_merge_versions(spark, sf01, tmp_path):
     assert_same_rows(rental_load.merge_into_table(spark, str(tmp_path / "c"), Tables(spark, sf01).renter),
                      sf01, rental_load.RENTER_MERGE_VERSIONS_SQL)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Row
 
 from starhouse.plans import shop as S
+from starhouse.session import Tables
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -31,7 +32,8 @@ CASES = [
     (S.payment_time_coverage_job, S.PAYMENT_TIME_COVERAGE_SQL),
     (S.top_districts_job, S.TOP_DISTRICTS_SQL),
     (S.film_list_job, S.FILM_LIST_SQL),
-    (S.nicer_film_list_job, S.FILM_LIST_SQL),
+    (S.nicer_film_list_job, S.NICER_FILM_LIST_SQL),
+    (S.actor_info_job, S.ACTOR_INFO_SQL),
 ]
 
 
@@ -75,7 +77,7 @@ def test_merge_versions_is_order_independent(spark, sf01):
 
 
 def test_film_list_and_actor_info(spark):
-    # Made-up cast rows for the test; the shop tables carry no actors.
+    # Made-up films and actors.
     film = spark.createDataFrame([Row(film_id=1, title="ALPHA", description="d", rental_rate=0.99, length=90,
                                       rating="PG"),
                                   Row(film_id=2, title="BETA", description=None, rental_rate=2.99, length=None,
@@ -92,3 +94,19 @@ def test_film_list_and_actor_info(spark):
     assert nicer[0].actors == "AnnaSmith, BoLee"
     info = {r.actor_id: r.film_info for r in S.actor_info(actor, fa, fc, cat, film).collect()}
     assert info == {5: "Drama: ALPHA", 6: "Drama: ALPHA", 7: None}
+
+
+def test_sales_between_cities(spark, sf01):
+    t = Tables(spark, sf01)
+    rows = S.sales_customer_store_city_job(spark, sf01).collect()
+    pay = t.payment.distinct().toPandas()
+    assert sum(r.revenue for r in rows) == pay.amount.sum() and sum(r.payments for r in rows) == len(pay)
+    # One pair of cities worked out by hand from the tables.
+    copies = t.rental.toPandas().merge(t.inventory.toPandas()[["inventory_id", "store_id"]], on="inventory_id")
+    renter = S.current_customers(t.renter).toPandas().merge(t.address.toPandas(), on="address_id")[["customer_id", "city_id"]]
+    store = t.store.toPandas().merge(t.address.toPandas(), on="address_id")[["store_id", "city_id"]]
+    every = pay.merge(copies[["rental_id", "store_id"]], on="rental_id").merge(renter, on="customer_id").merge(
+        store, on="store_id", suffixes=("_renter", "_store"))
+    first = max(rows, key=lambda r: (r.payments, r.customer_city_id or 0))
+    own = every[(every.city_id_renter == first.customer_city_id) & (every.city_id_store == first.store_city_id)]
+    assert (first.payments, first.customers, first.revenue) == (len(own), own.customer_id.nunique(), own.amount.sum())
