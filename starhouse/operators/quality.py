@@ -16,10 +16,6 @@ from pyspark.sql import types as T
 from starhouse.session import pin
 
 
-def _name(c: Column | str) -> str:
-    return c if isinstance(c, str) else str(c)
-
-
 # ---------------------------------------------------------------- combining one-row results
 
 def side_by_side(*frames: DataFrame) -> DataFrame:
@@ -269,13 +265,17 @@ def implication_violations(when: Column, then: Column) -> Column:
 def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """orphans (non-NULL child keys without a parent row) and null_keys of one link.
 
-    The parent side is reduced to its distinct keys before the anti join.
+    The child is read once and reduced to its distinct keys with their row counts,
+    so a very common key or NULL reaches the join as one row.
     """
     keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    c = child.select(F.col(child_key).alias("_ck"))
-    missing = c.where(F.col("_ck").isNotNull()).join(keys, F.col("_ck") == F.col("_pk"), "left_anti")
-    return side_by_side(missing.agg(F.count(F.lit(1)).cast("bigint").alias("orphans")),
-                        c.agg(F.count_if(F.col("_ck").isNull()).cast("bigint").alias("null_keys")))
+    counts = child.groupBy(F.col(child_key).alias("_ck")).agg(F.count(F.lit(1)).alias("_n"))
+    unmatched = counts.join(keys, F.col("_ck") == F.col("_pk"), "left").where(F.col("_pk").isNull())
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0)).cast("bigint")
+
+    return unmatched.agg(rows(F.col("_ck").isNotNull()).alias("orphans"), rows(F.col("_ck").isNull()).alias("null_keys"))
 
 
 def control_totals(tables: Mapping[str, tuple[DataFrame, Column | str]], name_col: str = "table_name",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,13 +52,3 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str], count_col: str = "copies"
         base = df.where(cond)
     counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
     return base.join(counts, list(keys), "inner").select(*df.columns, count_col)
-
-
-def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
-    """First ``k`` rows in ``order`` (planned as a bounded top-k, not a full sort)."""
-    return df.orderBy(*order).limit(k)
-
-
-def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column], col: str) -> DataFrame:
-    """Add a row number per group in ``order``."""
-    return df.withColumn(col, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))

@@ -11,13 +11,14 @@ Plan shape (per load):
 * ``time``        distinct seconds, then calendar parts (one shuffle).
 * ``users``       ``max_by`` per user: partial aggregation absorbs the
                   listener who owns a tenth of the log.
-* ``artists``     distinct names, catalogue geography pre-aggregated per name
-                  before the join, dense keys by name.
+* ``artists``     distinct names with dense keys; the catalogue's geography,
+                  pre-aggregated per name, joins only where it is asked for.
 * ``songs``       distinct pairs, best catalogue version per pair chosen by a
                   partial ``max_by`` before the join, dense keys.
 * ``songplays``   one shuffle to drop redelivered events and one join to a
                   (song, artist) -> (artist_id, song_id) lookup built with the
-                  songs, instead of two joins of the fact.
+                  songs, instead of two joins of the fact.  Adaptive execution
+                  splits the partition of a pair that is played very often.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.timeparts import calendar_parts, epoch_ms_to_second
-from starhouse.operators.joins import split_hot_join
 from starhouse.operators.keys import dense_keys
 from starhouse.operators.rows import latest_per_key
 from starhouse.session import Tables
@@ -124,13 +124,22 @@ def artist_geography(catalogue: DataFrame, geo: str = "max") -> DataFrame:
     raise ValueError(f"unknown geo rule {geo!r}")
 
 
-def artists_table(play_rows: DataFrame, catalogue: DataFrame, geo: str = "max") -> DataFrame:
+def artist_keys(play_rows: DataFrame) -> DataFrame:
     """Every played artist name, keyed from 1 in descending code-point order of name."""
     names = play_rows.where(F.col("artist").isNotNull()).select(F.col("artist").alias("name")).distinct()
+    return dense_keys(names, "artist_id", [F.col("name").desc()]).select("artist_id", "name")
+
+
+def with_places(artists: DataFrame, catalogue: DataFrame, geo: str = "max") -> DataFrame:
+    """The artists dimension: keyed names with their place in the catalogue."""
     places = artist_geography(catalogue, geo)
-    joined = names.join(places, names["name"] == places["artist_name"], "left").drop("artist_name")
-    keyed = dense_keys(joined, "artist_id", [F.col("name").desc()])
-    return keyed.select("artist_id", "name", "location", "latitude", "longitude")
+    return artists.join(places, artists["name"] == places["artist_name"], "left").select(
+        "artist_id", "name", "location", "latitude", "longitude")
+
+
+def artists_table(play_rows: DataFrame, catalogue: DataFrame, geo: str = "max") -> DataFrame:
+    """Every played artist with key and place."""
+    return with_places(artist_keys(play_rows), catalogue, geo)
 
 
 def best_versions(catalogue: DataFrame) -> DataFrame:
@@ -143,10 +152,9 @@ def best_versions(catalogue: DataFrame) -> DataFrame:
 
 
 def played_pairs(play_rows: DataFrame, artists: DataFrame) -> DataFrame:
-    """Distinct (song, artist) pairs of the plays with the artist's key and the
-    pair's number of play rows (``plays``, used to find the hottest pairs)."""
+    """Distinct (song, artist) pairs of the plays with the artist's key."""
     pairs = (play_rows.where(F.col("song").isNotNull() & F.col("artist").isNotNull())
-             .groupBy(F.col("song").alias("title"), "artist").agg(F.count(F.lit(1)).alias("plays")))
+             .select(F.col("song").alias("title"), "artist").distinct())
     return pairs.join(artists.select(F.col("name").alias("artist"), "artist_id"), "artist", "inner")
 
 
@@ -170,11 +178,11 @@ def song_lookup(play_rows: DataFrame, catalogue: DataFrame, artists: DataFrame,
                  F.col("duration").asc_nulls_last(), F.col("year").asc_nulls_last()]
     else:
         raise ValueError(f"unknown versions rule {versions!r}")
-    joined = pairs.join(vers, (pairs["title"] == vers["title"]) & (pairs["artist"] == vers["artist_name"]),
-                        "left").select(pairs["title"], pairs["artist"], "artist_id",
-                                       F.nullif(vers["year"], F.lit(0)).alias("year"), vers["duration"], "plays")
+    vers = vers.withColumnsRenamed({"title": "_title", "artist_name": "_artist"})
+    joined = pairs.join(vers, (F.col("title") == F.col("_title")) & (F.col("artist") == F.col("_artist")), "left").select(
+        "title", "artist", "artist_id", F.nullif("year", F.lit(0)).alias("year"), "duration")
     keyed = dense_keys(joined, "song_id", order)
-    return keyed.select("song_id", "title", "artist", "artist_id", "year", "duration", "plays")
+    return keyed.select("song_id", "title", "artist", "artist_id", "year", "duration")
 
 
 def songs_table(lookup: DataFrame) -> DataFrame:
@@ -182,52 +190,16 @@ def songs_table(lookup: DataFrame) -> DataFrame:
     return lookup.select("song_id", "title", "artist_id", "year", "duration")
 
 
-# Most pairs joined to the fact through a broadcast of their own when they are hot.
-HOT_PAIRS = 32
-
-
 def play_keys(lookup: DataFrame, artists: DataFrame) -> DataFrame:
     """(song, artist) -> (artist_id, song_id) for every played pair, plus a
-    (NULL, artist) row per artist for plays that name an artist but no song.
-    ``_plays`` carries each pair's play count (NULL on artist rows)."""
+    (NULL, artist) row per artist for plays that name an artist but no song."""
     pairs = lookup.select(F.col("title").alias("_song"), F.col("artist").alias("_artist"),
-                          "artist_id", "song_id", F.col("plays").alias("_plays"))
+                          "artist_id", "song_id")
     solo = artists.select(F.lit(None).cast("string").alias("_song"), F.col("name").alias("_artist"),
-                          "artist_id", F.lit(None).cast("bigint").alias("song_id"),
-                          F.lit(None).cast("bigint").alias("_plays"))
+                          "artist_id", F.lit(None).cast("bigint").alias("song_id"))
     return pairs.unionByName(solo)
 
 
-def hot_pairs(keys: DataFrame, partitions: int) -> DataFrame | None:
-    """The pairs that alone hold more plays than an average shuffle partition
-    (at most ``HOT_PAIRS`` of them), or None when no pair is that hot.
-
-    Reads only the small keyed lookup: one aggregate and a top-k of at most
-    ``HOT_PAIRS`` rows.
-    """
-    pairs = keys.where(F.col("_plays").isNotNull())
-    total = pairs.agg(F.sum("_plays")).first()[0] or 0
-    limit = total / max(partitions, 1)
-    top = pairs.where(F.col("_plays") > F.lit(limit)).orderBy(F.col("_plays").desc(), "_song", "_artist") \
-               .limit(HOT_PAIRS).select("_song", "_artist").collect()
-    if not top:
-        return None
-    hot = keys.sparkSession.createDataFrame([tuple(r) for r in top], "_hs string, _ha string")
-    return keys.join(F.broadcast(hot), (F.col("_song") == F.col("_hs")) & (F.col("_artist") == F.col("_ha")),
-                     "inner").drop("_hs", "_ha")
-
-
-def join_hot_pairs_apart(plays_rows: DataFrame, keys: DataFrame, cond, how: str) -> DataFrame:
-    """Join plays to the key lookup; pairs hotter than a shuffle partition take a
-    broadcast branch of their own (``split_hot_join``), so none lands whole in
-    one task.  Without hot pairs this is the plain join."""
-    partitions = int(plays_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_pairs(keys, partitions)
-    if hot is None:
-        return plays_rows.join(keys, cond, how)
-    return split_hot_join(plays_rows, keys, cond, how, ["song", "artist"], ["_song", "_artist"], hot)
-
-
 def songplays_table(unique_play_rows: DataFrame, keys: DataFrame, named: bool = False) -> DataFrame:
     """One row per play with the star's keys.
 
@@ -239,7 +211,7 @@ def songplays_table(unique_play_rows: DataFrame, keys: DataFrame, named: bool =
     if named:
         keys = keys.where(F.col("song_id").isNotNull())
     cond = F.col("song").eqNullSafe(F.col("_song")) & (F.col("artist") == F.col("_artist"))
-    joined = join_hot_pairs_apart(unique_play_rows, keys, cond, "inner" if named else "left")
+    joined = unique_play_rows.join(keys, cond, "inner" if named else "left")
     common = [F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("songplay_id"),
               epoch_ms_to_second("ts").alias("start_time")]
     tail = [F.col("userId").cast("bigint").alias("user_id"), "level", "location",
@@ -254,12 +226,12 @@ def build_star(log: DataFrame, catalogue: DataFrame, versions: str = "longest",
                geo: str = "max") -> dict[str, DataFrame]:
     """All five star tables from a log and a catalogue (lazy, keys pinned)."""
     all_plays = plays(log)
-    artists = artists_table(all_plays, catalogue, geo)
+    artists = artist_keys(all_plays)
     lookup = song_lookup(all_plays, catalogue, artists, versions)
     return {
         "time": time_table(all_plays),
         "users": users_table(all_plays),
-        "artists": artists,
+        "artists": with_places(artists, catalogue, geo),
         "songs": songs_table(lookup),
         "songplays": songplays_table(unique_plays(log, FACT_COLUMNS), play_keys(lookup, artists)),
     }
@@ -297,14 +269,14 @@ def songs_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The songs dimension, one catalogue version per played pair."""
     log, cat = _sources(spark, source_dir)
     p = plays(log)
-    return songs_table(song_lookup(p, cat, artists_table(p, cat)))
+    return songs_table(song_lookup(p, cat, artist_keys(p)))
 
 
 def songs_all_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The songs dimension with every catalogue version of a played pair."""
     log, cat = _sources(spark, source_dir)
     p = plays(log)
-    return songs_table(song_lookup(p, cat, artists_table(p, cat), versions="all"))
+    return songs_table(song_lookup(p, cat, artist_keys(p), versions="all"))
 
 
 def songplays_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,7 +289,7 @@ def songplays_named_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plays inner-joined to their artist and song, with names and raw ts."""
     log, cat = _sources(spark, source_dir)
     p = plays(log)
-    artists = artists_table(p, cat)
+    artists = artist_keys(p)
     lookup = song_lookup(p, cat, artists)
     return songplays_table(unique_plays(log, FACT_COLUMNS), play_keys(lookup, artists), named=True)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.timeparts import epoch_seconds
@@ -10,7 +10,7 @@ from starhouse.operators import quality as Q
 from starhouse.operators.rows import duplicate_rows
 from starhouse.plans import music
 from starhouse.plans.music_specs import LOG_ALLOWED_VALUES, LOG_MAX_LENGTHS, STAR_KEYS
-from starhouse.session import Tables
+from starhouse.session import Tables, pin
 
 LOG_TEXT = ["artist", "auth", "firstName", "gender", "lastName", "level", "location", "method", "page",
             "song", "userAgent", "userId"]
@@ -192,8 +192,9 @@ def star_control_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_foreign_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orphan keys of the music star."""
-    return star_foreign_keys(_star(spark, source_dir))
+    """Orphan keys of the music star, whose fact is built once for all links."""
+    star = _star(spark, source_dir)
+    return star_foreign_keys(star | {"songplays": pin(star["songplays"])})
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
@@ -368,21 +369,21 @@ def play_length_quantiles_approx(log: DataFrame, accuracy: int = 10000) -> DataF
     return g.select("level", "plays", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75", "q99"])])
 
 
-def top_songs(log: DataFrame, k: int = 100) -> DataFrame:
-    """The k most played (artist, song) pairs with their play counts.
+def top_songs_approx(log: DataFrame, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """The k most played (artist, song) pairs with their estimated play counts.
 
-    Counts are exact: partial counts per task are combined after one shuffle of
-    distinct pairs, and the top k is taken with a bounded per-partition heap
-    (``TakeOrderedAndProject``), so memory stays bounded by the number of
-    distinct pairs per task, not by plays.  Ties are broken by artist and song.
+    Each task keeps a frequent-items sketch of at most ``tracked`` pairs, however many
+    there are, and the sketches merge into one.  With 10,000 pairs an estimate is off by
+    well under a thousandth of all plays.  Ties are ranked by artist and song.
     """
     p = music.unique_plays(log, ["artist", "song"])
-    counts = p.groupBy("artist", "song").agg(F.count(F.lit(1)).cast("bigint").alias("plays"))
-    top = counts.orderBy(F.col("plays").desc(), F.col("artist").asc_nulls_last(),
-                         F.col("song").asc_nulls_last()).limit(k)
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col("plays").desc(), F.col("artist").asc_nulls_last(), F.col("song").asc_nulls_last())
+    # The sketch takes text but no structs; JSON keeps missing names apart from empty ones.
+    found = p.select(F.to_json(F.struct("artist", "song")).alias("pair")).agg(
+        F.expr(f"approx_top_k(pair, {k}, {tracked})").alias("top")).select(F.inline("top"))
+    top = found.select(F.from_json("item", "artist string, song string").alias("pair"),
+                       F.col("count").cast("bigint").alias("plays")).select("pair.artist", "pair.song", "plays")
     # At most k rows remain, so this unpartitioned window is small by construction.
+    w = Window.orderBy(F.col("plays").desc(), F.col("artist").asc_nulls_last(), F.col("song").asc_nulls_last())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "artist", "song", "plays")
 
 
@@ -398,4 +399,4 @@ def play_length_quantiles_approx_job(spark: SparkSession, source_dir: str) -> Da
 
 def top_songs_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 most played (artist, song) pairs."""
-    return top_songs(Tables(spark, source_dir).log_data)
+    return top_songs_approx(Tables(spark, source_dir).log_data)

@@ -225,8 +225,11 @@ def dice(t: Tables, ratings=("PG-13", "PG"), cities=("Bellevue", "Lancaster"), d
 
 def subtotals(t: Tables, ratings=("PG", "PG-13"), cities=("Bellevue", "Lancaster")) -> DataFrame:
     """Revenue for all eight grouping sets of (day, rating, city), then kept for the
-    chosen ratings and cities; a rolled-up column is NULL."""
-    f = _day_rating(t, "city")
+    chosen ratings and cities; a rolled-up column is NULL.
+
+    Rows of other ratings and cities can't reach the result, so they go before
+    grouping, which copies every row eight times."""
+    f = _day_rating(t, "city").where(F.col("rating").isin(*ratings) & F.col("city").isin(*cities))
     sets = [[a for a, keep in zip(["day", "rating", "city"], bits) if keep]
             for bits in [(1, 1, 1), (1, 1, 0), (1, 0, 1), (0, 1, 1), (1, 0, 0), (0, 1, 0), (0, 0, 1), (0, 0, 0)]]
     g = f.groupingSets(sets, "day", "rating", "city").agg(F.sum("sales_amount").alias("revenue"))

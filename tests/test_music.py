@@ -101,7 +101,6 @@ def test_songplays_with_a_pair_holding_a_third_of_plays(spark):
     artists = music.artists_table(p, cat)
     lookup = music.song_lookup(p, cat, artists)
     keys = music.play_keys(lookup, artists)
-    assert music.hot_pairs(keys, 8).count() == 1
     fact = music.songplays_table(music.unique_plays(log, music.FACT_COLUMNS), keys)
     plain = music.unique_plays(log, music.FACT_COLUMNS).join(
         keys, F.col("song").eqNullSafe(F.col("_song")) & (F.col("artist") == F.col("_artist")), "left")

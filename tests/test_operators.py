@@ -84,18 +84,18 @@ def test_null_patterns_and_dependency(spark):
     assert Q.functional_dependency(df, ["a"], ["c"]).collect()[0].violating_keys == 1
 
 
-def test_split_hot_join_equals_plain_join(spark):
-    from starhouse.operators.joins import split_hot_join
-    rows = [(i, "hot" if i % 3 == 0 else f"k{i % 17}") for i in range(600)] + [(1000, None), (1001, "missing")]
-    left = spark.createDataFrame(rows, "id long, k string")
-    right = spark.createDataFrame([("hot", 1), ("k1", 2), ("k2", 3), (None, 4)], "rk string, v int")
-    cond = F.col("k") == F.col("rk")
-    hot = right.where(F.col("rk") == "hot")
-    for how in ["left", "inner"]:
-        got = sorted(map(tuple, split_hot_join(left, right, cond, how, ["k"], ["rk"], hot)
-                         .select("id", "k", "v").collect()), key=str)
-        want = sorted(map(tuple, left.join(right, cond, how).select("id", "k", "v").collect()), key=str)
-        assert got == want
+def test_partition_counts_follow_the_size_alone(spark):
+    from starhouse.operators.joins import estimated_bytes, partitions_for
+    rows = spark.range(10_000)
+    assert partitions_for(rows, target_bytes=100) == -(-estimated_bytes(rows) // 100) >= 800
+    assert partitions_for(rows) == 1 and partitions_for(rows, minimum=2) == 2
+
+
+def test_orphans_count_rows_not_keys(spark):
+    child = spark.createDataFrame([(1,), (1,), (7,), (7,), (8,), (None,), (None,)], "k long")
+    parent = spark.createDataFrame([(1,), (1,), (2,), (None,)], "id long")
+    assert tuple(Q.orphans(child, "k", parent, "id").first()) == (3, 2)
+    assert tuple(Q.orphans(child.limit(0), "k", parent, "id").first()) == (0, 0)
 
 
 def test_bucketed_users_upsert_in_batches(spark, sf001, tmp_path):

@@ -49,3 +49,18 @@ def test_payments_shuffle_once_before_the_rental_join(spark, sf001):
     # one of the rentals; the copies are small enough to be broadcast.
     assert shuffles.count(("rental_id", "REPARTITION_BY_COL")) == 1
     assert len(shuffles) <= 2
+
+
+def test_songplays_read_the_log_once(spark, sf001):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        text = _formatted(music.songplays_job(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert len(re.findall(r"Location: [^\n]*log_data", text)) == 1
+
+
+def test_selected_dimensions_join_once(spark, sf001):
+    for job, joins in [(ssb.two_dim_job, 5), (ssb.drill_job, 7)]:
+        assert len(re.findall(r"\n\(\d+\) \w*Join\b", _formatted(job(spark, sf001)))) <= joins
