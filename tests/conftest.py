@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "log_data", "song_data", "address", "store", "staff", "renter", "film", "category",
     "film_category", "inventory", "rental", "payment", "lineitem", "orders", "part", "supplier",
-    "customer", "nation", "region", "actor", "film_actor", "language",
+    "customer", "nation", "region", "actor", "film_actor", "language", "log_received",
 ]
 
 
