@@ -18,7 +18,7 @@ from starhouse.functions.timeparts import ntz_literal
 from starhouse.operators import quality as Q
 from starhouse.operators.rows import duplicate_rows
 from starhouse.plans.rental import CURRENT_CUSTOMERS_CTE, current_customers, unique_payments
-from starhouse.session import Tables
+from starhouse.session import Tables, pin
 
 # Ratings a film may carry.
 RATINGS = ["G", "PG", "PG-13", "R", "NC-17"]
@@ -473,6 +473,23 @@ def category_film_titles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return category_film_titles(t.category, t.film_category, t.film)
 
 
+def repair_films(film: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Clear release years and ratings that break the declared rules, and stamp the rows
+    that this changes with ``as_of``.  One pass without a join; a second repair finds
+    nothing to clear, so it changes nothing."""
+    bad_year = F.coalesce(~F.col("release_year").between(*YEAR_RANGE), F.lit(False))
+    bad_rating = F.coalesce(~F.col("rating").isin(*RATINGS), F.lit(False))
+    stamp = ntz_literal(as_of).cast(film.schema["last_update"].dataType)
+    new = {"release_year": F.when(~bad_year, F.col("release_year")), "rating": F.when(~bad_rating, F.col("rating")),
+           "last_update": F.when(bad_year | bad_rating, stamp).otherwise(F.col("last_update"))}
+    return film.select(*[new[c].alias(c) if c in new else F.col(c) for c in film.columns])
+
+
+def repair_films_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored film table after its repair as of 2018."""
+    return pin(repair_films(Tables(spark, source_dir).film, dt.datetime(2018, 1, 1)))
+
+
 def film_column_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations of the film column rules."""
     return film_column_rules(Tables(spark, source_dir).film)
@@ -663,3 +680,11 @@ TOP_DISTRICTS_SQL = """
 SELECT district, CAST(count(*) AS BIGINT) AS n FROM address WHERE district IS NOT NULL
 GROUP BY district ORDER BY n DESC, district LIMIT 10
 """
+
+REPAIR_FILMS_SQL = """
+WITH f AS (SELECT *, coalesce(release_year NOT BETWEEN 1901 AND 2155, false) AS bad_year,
+                  coalesce(rating NOT IN ('G', 'PG', 'PG-13', 'R', 'NC-17'), false) AS bad_rating FROM film)
+SELECT * EXCLUDE (bad_year, bad_rating) REPLACE (
+  CASE WHEN NOT bad_year THEN release_year END AS release_year, CASE WHEN NOT bad_rating THEN rating END AS rating,
+  CASE WHEN bad_year OR bad_rating THEN TIMESTAMP '2018-01-01' ELSE last_update END AS last_update) FROM f
+"""

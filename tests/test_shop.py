@@ -110,3 +110,12 @@ def test_sales_between_cities(spark, sf01):
     first = max(rows, key=lambda r: (r.payments, r.customer_city_id or 0))
     own = every[(every.city_id_renter == first.customer_city_id) & (every.city_id_store == first.store_city_id)]
     assert (first.payments, first.customers, first.revenue) == (len(own), own.customer_id.nunique(), own.amount.sum())
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_film_repair(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    repaired = S.repair_films_job(spark, source)
+    assert_same_rows(repaired, source, S.REPAIR_FILMS_SQL)
+    again = S.repair_films(repaired, dt.datetime(2030, 1, 1))
+    assert again.exceptAll(repaired).isEmpty() and again.schema == repaired.schema

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import types as T
 
-from starhouse.sources.delimited import load_delimited, read_csv_by_position, write_csv, write_delimited
+from starhouse.sources.delimited import load_delimited, read_csv_by_position, read_csv_inferred, write_csv, write_delimited
 from starhouse.sources.files import day_file_manifest, file_manifest
 from starhouse.sources.versioned import read_latest, versions, write_version
 
@@ -60,3 +60,12 @@ def test_versioned_table(spark, tmp_path):
     assert versions(spark, path) == [1, 2]
     assert [r.a for r in read_latest(spark, path).collect()] == [2]
     assert [r.a for r in read_latest(spark, path, below=2).collect()] == [1]
+
+
+def test_csv_with_found_types(spark, tmp_path):
+    rows = [(1, 0.5, ' a, "b"\\ \nc '), (2, None, "NA"), (3, 2.0, "null"), (4, 1e-3, "12"), (5, 7.0, "")]
+    path = str(tmp_path / "export")
+    write_csv(spark.createDataFrame(rows, "n int, x double, t string"), path)
+    found = read_csv_inferred(spark, path)
+    assert found.dtypes == [("n", "int"), ("x", "double"), ("t", "string")]
+    assert sorted(tuple(r) for r in found.collect()) == [*rows[:4], (5, 7.0, None)]
