@@ -1,76 +1,58 @@
-"""Removal of repeated multi-line chunks, cut where the content says."""
+"""Removal of repeated passages of two lines or more."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.text import documents, let
 from starhouse.session import pin
 
 
-def _cuts(lines: Column) -> Column:
-    """Positions of the lines that start a chunk.
+def _pairs(lines: Column) -> Column:
+    """Every line with a word up to the next such line: first and last position, and digest."""
+    at = F.filter(F.transform(lines, lambda x, i: F.when(x.rlike(r"[^\x20\x09-\x0D]"), i)), lambda i: i.isNotNull())
+    ends = let(at, lambda a: F.zip_with(a, F.slice(a, 2, F.size(a)), lambda i, j: F.struct(i.alias("at"), j.alias("end"))))
+    return F.transform(F.filter(ends, lambda e: e["end"].isNotNull()), lambda e: F.struct(
+        e["at"].alias("at"), e["end"].alias("end"),
+        F.unhex(F.sha2(F.array_join(F.slice(lines, e["at"] + 1, e["end"] - e["at"] + 1), "\n"), 256)).alias("digest")))
 
-    A rolling hash covers each line and the one before it. A chunk starts where this hash
-    is lower than at both neighbours: on average every third line, never on two lines in
-    a row, and whatever comes earlier in the text.
-    """
-    hashes = F.transform(lines, lambda x: F.xxhash64(x))
-    rolling = let(hashes, lambda h: F.zip_with(h, F.slice(h, 2, F.size(h)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))))
-
-    def low_points(r: Column) -> Column:
-        # r[i] covers lines i and i + 1, so a low point at i starts a chunk with line i + 1.
-        sides = F.zip_with(F.slice(r, 2, F.size(r)), F.slice(r, 3, F.size(r)), lambda own, after: F.struct(own.alias("own"), after.alias("after")))
-        low = F.zip_with(r, sides, lambda before, s: (s["own"] < before) & (s["own"] < s["after"]))
-        return F.filter(F.transform(low, lambda x, i: F.when(x, i + 2)), lambda i: i.isNotNull())
-
-    return F.concat(F.array(F.lit(0)), F.when(F.size(lines) > 3, let(rolling, low_points)).otherwise(
-        F.expr("cast(array() as array<int>)")))
 
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """One row per two lines with words that follow each other, blank lines between included.
 
-def chunked(docs: DataFrame) -> DataFrame:
-    """One row per chunk of two lines or more that holds a word: its document's key, first
-    line, number of lines, text and hash."""
+    Whatever its length and surroundings, a passage stands elsewhere only if its pairs do.
+    A SHA-256 digest stands for the text of a pair, so that no text is moved to compare it.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.split(text, "\n").alias("lines"))
-    cut = lines.where(F.size("lines") > 1).withColumn("cuts", _cuts(F.col("lines")))
-    ends = F.concat(F.slice("cuts", 2, F.size("cuts")), F.array(F.size("lines")))
-    return (cut.withColumn("chunk", F.explode(F.arrays_zip(F.col("cuts").alias("at"), ends.alias("end"))))
-            .select("doc_id", "text_key", F.col("chunk.at").alias("at"), (F.col("chunk.end") - F.col("chunk.at")).alias("n_lines"),
-                    F.array_join(F.slice("lines", F.col("chunk.at") + 1, F.col("chunk.end") - F.col("chunk.at")), "\n").alias("chunk"))
-            .where((F.col("n_lines") > 1) & F.col("chunk").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("hash", F.xxhash64("chunk")))
-
+    pairs = docs.where(text.contains("\n")).select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"),
+                                                   F.explode(let(F.split(text, "\n"), _pairs)).alias("p"))
+    return pairs.select("doc_id", "text_key", "p.*")
 
-def repeated_chunks(chunks: DataFrame) -> DataFrame:
-    """Chunks found in more than one place: ``hash`` and the first document with it.
 
-    Grouping by the text itself compares every byte. Should two different chunks share
-    a hash, neither is listed, so nothing is removed that has no true copy.
-    """
-    texts = chunks.groupBy("hash", "chunk").agg(F.count("*").alias("places"), F.min("doc_id").alias("first_doc"))
-    return (texts.groupBy("hash").agg(F.count("*").alias("texts"), F.sum("places").alias("places"), F.min("first_doc").alias("first_doc"))
-            .where((F.col("texts") == 1) & (F.col("places") > 1)).select("hash", "first_doc"))
+def repeated_pairs(pairs: DataFrame) -> DataFrame:
+    """Pairs found in more than one place: ``digest`` and the ``first`` place, in order of
+    doc_id, rows without one last."""
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "at", "end")
+    return pairs.groupBy("digest").agg(F.count("*").alias("places"), F.min(place).alias("first")).where("places > 1").select("digest", "first")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Remove multi-line chunks that stand earlier in the corpus.
+    """Remove passages of two lines or more that stand earlier in the corpus.
 
     Returns one row per input row: ``doc_id``, ``n_lines``, ``n_removed`` (lines) and
-    ``text`` without the removed lines (null stays null). The first place of a chunk is
-    kept: that in the document with the smallest doc_id, and there the topmost. Single
-    lines and chunks without a word stay. Rows that repeat both doc_id and text are
-    judged as one document.
+    ``text`` without the removed lines (null stays null). A line goes if it and the next or
+    the last line stand together in an earlier place: in a document with a smaller doc_id, or
+    further up in the same one without sharing a line. Blank lines do not count as lines here;
+    they go with the lines on both sides. Single lines stay. Rows that repeat both doc_id
+    and text are judged as one document.
     """
-    chunks = chunked(docs)
-    copies = pin(repeated_chunks(chunks))
-    in_document = Window.partitionBy("doc_id", "text_key", "hash")
-    places = (chunks.select("doc_id", "text_key", "at", "n_lines", "hash").join(copies, "hash")
-              .withColumn("top", F.min("at").over(in_document))
-              .where((F.col("doc_id") > F.col("first_doc")) | F.col("doc_id").isNull() | (F.col("at") > F.col("top"))))
+    pairs = line_pairs(docs)
+    first = F.col("first")
+    same = F.col("doc_id").eqNullSafe(first["doc_id"]) & (F.col("text_key") == first["text_key"])
+    places = pairs.join(pin(repeated_pairs(pairs)), "digest").where(~same | (F.col("at") > first["end"]))
     removed = places.groupBy(F.col("doc_id").alias("r_id"), F.col("text_key").alias("r_key")).agg(
-        F.array_distinct(F.flatten(F.collect_list(F.sequence(F.col("at"), F.col("at") + F.col("n_lines") - 1)))).alias("gone"))
+        F.array_distinct(F.flatten(F.collect_list(F.sequence("at", "end")))).alias("gone"))
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     joined = whole.withColumn("key", key).join(removed, F.col("doc_id").eqNullSafe(F.col("r_id")) & (F.col("key") == F.col("r_key")), "left")

@@ -230,6 +230,28 @@ def test_repeated_lines(spark):
     assert (rows[4].n_removed, rows[5].n_removed) == (0, 2)
 
 
+def test_short_repeated_passages(spark):
+    rnd = random.Random(9)
+
+    def fresh(n):
+        return [f"{rnd.random()} words" for _ in range(n)]
+
+    blocks = {n: [fresh(n) for _ in range(6)] for n in range(2, 11)}
+    rows, expected = [], {}
+    for n, some in blocks.items():
+        for k, block in enumerate(some):
+            before, after = fresh(k), fresh(5 - k)
+            rows += [(100 * n + k, "\n".join(fresh(k % 3) + block + fresh(2))), (10_000 + 100 * n + k, "\n".join(before + block + after))]
+            expected |= {100 * n + k: (0, rows[-2][1]), 10_000 + 100 * n + k: (n, "\n".join(before + after))}
+    odd = {20_000: ("a\na\na", 0, "a\na\na"), 20_001: ("b\nb\nb\nb\nb", 3, "b\nb"), 20_002: ("head\n\none", 0, "head\n\none"),
+           20_003: ("head\n\ntwo\n \n\nend", 0, "head\n\ntwo\n \n\nend"), 20_004: ("x\ntwo\n \n\nend\n", 4, "x\n"),
+           None: ("only\nhere", 0, "only\nhere")}
+    rows += [(i, text) for i, (text, _, _) in odd.items()]
+    expected |= {i: tuple(rest) for i, (_, *rest) in odd.items()}
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: (r.n_removed, r.text) for r in found} == expected
+
+
 def luhn(digits):
     values = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(v - 9 * (v > 9) for v in values) % 10 == 0
