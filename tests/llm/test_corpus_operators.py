@@ -281,6 +281,24 @@ def test_personal_data(spark, docs, texts):
         assert set(filter(None, r.base_spans.split(","))) <= set(r.spans.split(","))
 
 
+def test_loose_forms_are_found(spark):
+    # Made up for this test: no address or number here belongs to anyone.
+    rnd, rows, loose = random.Random(10), [], {}
+    for n in range(600):
+        phone, name = f"1 ({rnd.randint(200, 999)}) 555-{rnd.randint(1000, 9999)}", f"user{n}"
+        if n % 4 == 0:  # a quarter of all is written loosely
+            address = rnd.choice([f"{name} (at) mail (dot) example", f"{name}[at]mail.example", f"{name} @ mail.example"])
+            loose[n] = {f"email:6:{6 + len(address)}", f"phone:{11 + len(address)}:{11 + len(address) + len(phone)}"}
+            rows.append((n, f"write {address} and {phone} or"))
+        else:
+            rows.append((n, f"write {name}@mail.example and +{phone} or"))
+        rows.append((1000 + n, f"on 2024-0{n % 9 + 1}-11 10 of {n} in version 2.{n % 7} look @ this. It"))
+    found = {r.doc_id: set(filter(None, r.spans.split(","))) for r in personal_data.find_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {n: found[n] for n in loose} == loose
+    assert not any(found[1000 + n] for n in range(600))
+
+
 ODD = "doc_id long, text string, lang string, source string, n_chars long, n long, hash string, component string"
 
 
