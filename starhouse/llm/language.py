@@ -129,7 +129,7 @@ def _best_paths(scores: np.ndarray, ranges: np.ndarray, penalty: float) -> np.nd
     sizes, starts = sizes[order], ranges[:-1][order]
     used = int(np.count_nonzero(sizes))
     sizes, starts = sizes[:used], starts[:used]
-    labels, source = np.zeros(len(scores), np.int8), np.zeros(len(scores), np.int8)
+    labels, source = np.zeros(len(scores), np.int32), np.zeros(len(scores), np.int32)
     switched = np.zeros(scores.shape, bool)
     if not used:
         return labels
@@ -143,7 +143,7 @@ def _best_paths(scores: np.ndarray, ranges: np.ndarray, penalty: float) -> np.nd
         switched[at] = own < moved
         np.maximum(own, moved, out=own)
         own += scores[at]
-    current = value.argmax(axis=1).astype(np.int8)
+    current = value.argmax(axis=1).astype(np.int32)
     for t in range(sizes[0] - 1, -1, -1):
         n = active[t]
         at, own = starts[:n] + t, current[:n]
@@ -166,7 +166,7 @@ def _label(texts: list[str], model: LanguageModel, penalty: float) -> list[pa.Ar
         scores[~model.allowed[chunk.script]] = -1e6
         labels = _best_paths(scores, chunk.word_range, penalty)
     else:
-        labels = np.full(len(chunk.first), k, np.int8)
+        labels = np.full(len(chunk.first), k, np.int32)
     text_of = np.repeat(np.arange(n), np.diff(chunk.word_range))
     letters = np.bincount(text_of * (k + 1) + labels, weights=chunk.length, minlength=n * (k + 1)).reshape(n, k + 1)
     total = letters.sum(axis=1)

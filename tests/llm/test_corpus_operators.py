@@ -192,6 +192,12 @@ def test_mixed_text_is_cut_into_spans(spark, docs):
     assert abs(row.spans[1].start - len(first)) < 25
 
 
+def test_labels_of_many_languages():
+    best = np.array([0, 0, 127, 128, 128, 299, 299])
+    scores = np.where(np.arange(300) == best[:, None], 0, -100).astype(np.float32)
+    assert language._best_paths(scores, np.array([0, 3, 7]), 5.0).tolist() == best.tolist()
+
+
 def brute_force_removal(texts):
     """Kept bytes of each text when strings of 50 bytes go that stand in an earlier one."""
     seen, kept = set(), {}
