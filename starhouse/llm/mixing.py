@@ -10,6 +10,8 @@ from starhouse.session import pin
 
 #: Most documents that one step of the reduction tree rounds together.
 FAN_IN = 128
+#: What names a row: rows alike in all but ``nth`` are numbered by it.
+_DOC = "struct<doc_id:bigint,source:string,size:bigint,nth:int>"
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, most_copies: float) -> DataFrame:
@@ -70,7 +72,7 @@ def _round_groups(items: DataFrame, seed: int) -> DataFrame:
         F.struct(F.col("size"), F.col("doc"), F.col("p"))), asc=False).alias("items"))
     first = F.col("items")[0]
     start = F.struct(F.struct(first["doc"].alias("doc"), first["size"].alias("size"), first["p"].alias("p")).alias("open"),
-                     F.expr("cast(array() as array<struct<doc:bigint,taken:boolean>>)").alias("settled"))
+                     F.expr(f"cast(array() as array<struct<doc:{_DOC},taken:boolean>>)").alias("settled"))
     return lists.select("source", "node", F.aggregate(
         F.slice("items", 2, F.greatest(F.size("items") - 1, F.lit(0))), start, lambda s, x: _pair(s, x, seed)).alias("r"))
 
@@ -87,12 +89,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     to the next pair. So a source misses its target by at most half of one document,
     its last residual. Large documents meet first, which leaves a small one for the end.
 
-    A null source is a source of its own. Equal input gives equal output. Rows that
-    repeat a doc_id share the number of copies of one of them.
+    A null source is a source of its own. Equal input gives equal output. Rows that repeat
+    a doc_id, or have none, are documents of their own.
     """
     sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
                         word_count(F.col("text").cast("string")).alias("size"))
-    sized = pin(sized)
+    # Numbering equal rows by their count, not by their place, gives each the same name in every run.
+    same = sized.groupBy("doc_id", "source", "size").agg(F.count("*").cast("int").alias("n"))
+    named = same.withColumn("nth", F.explode(F.sequence(F.lit(1), "n")))
+    sized = pin(named.select("doc_id", "source", "size", F.struct("doc_id", "source", "size", "nth").alias("doc")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(sources, weights, share, most_copies)
     # One row per source: far smaller than the documents, and left to the optimizer to broadcast.
@@ -103,9 +108,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     whole = F.floor("expected")
     most_rows = plan.agg(F.max("rows")).first()[0] or 0
     items = (rated.where((F.col("size") > 0) & (F.col("expected") > whole))
-             .select("source", F.col("doc_id").alias("doc"), F.col("size").cast("double").alias("size"),
-                     (F.col("expected") - whole).alias("p"),
-                     F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest(F.lit(1), F.ceil(F.col("rows") * 2 / FAN_IN))).alias("node")))
+             .select("source", "doc", F.col("size").cast("double").alias("size"), (F.col("expected") - whole).alias("p"),
+                     F.pmod(F.xxhash64("doc", F.lit(seed)), F.greatest(F.lit(1), F.ceil(F.col("rows") * 2 / FAN_IN))).alias("node")))
     settled, nodes = [], max(1, -(-2 * most_rows // FAN_IN))
     while True:
         level = pin(_round_groups(items, seed))
@@ -118,9 +122,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     rounded = items.select("doc", (F.col("p") >= 0.5).alias("taken"))
     for part in settled:
         rounded = rounded.unionByName(part)
-    extra = rounded.groupBy(F.col("doc").alias("doc_id")).agg(F.max("taken").cast("int").alias("extra"))
+    extra = rounded.select("doc", F.col("taken").cast("int").alias("extra"))
     copies = F.floor("expected") + F.coalesce("extra", F.lit(0))
-    return (rated.join(extra, "doc_id", "left")
+    return (rated.join(extra, "doc", "left")
             .select("doc_id", "size", "source_size", "target", copies.cast("int").alias("copies"),
                     (copies * F.col("size")).cast("long").alias("taken")))
 

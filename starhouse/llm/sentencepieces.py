@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from starhouse.llm.text import annotate, documents
 
 SPACE = "▁"
-#: Words whose pieces a worker keeps; beyond it the cache starts anew.
-CACHED_WORDS = 400_000
+#: Words whose pieces a worker keeps; beyond it the cache starts anew. Longer words, which in some
+#: scripts are whole sentences, are not kept, so the cache is bounded in bytes too.
+CACHED_WORDS, CACHED_CHARACTERS = 400_000, 32
+#: Pairs of pieces that a worker remembers as compatible or not.
+CACHED_PAIRS = 2_000_000
 #: Marks a piece that starts with no other piece.
 _NO_SHORTER = -2
 #: Results that go back to Spark together.
@@ -46,6 +49,7 @@ class PieceCodec:
             self.matcher.add_word(piece, i)
         self.matcher.make_automaton()
         self.lengths = [len(p) for p in self.pieces]
+        self.longest = max(map(len, self.ids))
         #: For each piece the longest piece that it starts with.
         self.shorter = [next((self.ids[p[:n]] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), _NO_SHORTER)
                         for p in self.pieces]
@@ -81,6 +85,8 @@ class PieceCodec:
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether merging the text of two pieces gives these two again; -1 on the left is no piece."""
+        if len(self.compatible) >= CACHED_PAIRS:
+            self.compatible.clear()
         parts = [self.pieces[i] for i in (left, right) if i >= 0]
         known = self.compatible[left, right] = self.merge("".join(parts)) == parts
         return known
@@ -123,9 +129,12 @@ class PieceCodec:
         return found
 
     def _longest(self, unit: str, at: int) -> int:
-        """The longest piece that starts at a position, or -1."""
-        for end, i in self.matcher.iter_long(unit, at):
-            return i if end - self.lengths[i] + 1 == at else -1
+        """The longest piece that starts at a position, or -1.
+
+        The matcher reads all that it is given, so it gets no more than the longest piece needs.
+        """
+        for end, i in self.matcher.iter_long(unit[at:at + self.longest]):
+            return i if end + 1 == self.lengths[i] else -1
         return -1
 
     def _ids(self, part: str) -> list[int]:
@@ -197,7 +206,9 @@ class _Words(dict):
     def of_unit(self, key: str, unit: str) -> tuple[str, str]:
         ids = self.codec.encode_unit(unit)
         # Behind another piece the leading space stays, as it does inside a text.
-        entry = self[key] = ",".join(map(str, ids)), self.codec.decode([self.codec.ids[SPACE], *ids])
+        entry = ",".join(map(str, ids)), self.codec.decode([self.codec.ids[SPACE], *ids])
+        if len(key) <= CACHED_CHARACTERS:
+            self[key] = entry
         return entry
 
 

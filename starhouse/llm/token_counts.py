@@ -18,7 +18,8 @@ from starhouse.llm.text import documents, map_batches
 #: Words in the broadcast table, and words that one task may propose for it.
 FREQUENT_WORDS = 50_000
 #: Words whose lengths a worker keeps beside the broadcast ones; beyond it the cache starts anew.
-CACHED_WORDS = 800_000
+#: Longer words, which in some scripts are whole sentences, are not kept.
+CACHED_WORDS, CACHED_CHARACTERS = 800_000, 32
 
 _TWO_BLANKS = re.compile(r"\s\s")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -45,7 +46,9 @@ class _Lengths(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
 
     def __missing__(self, word: str) -> int:
-        length = self[word] = self.of(" " + word)
+        length = self.of(" " + word)
+        if len(word) <= CACHED_CHARACTERS:
+            self[word] = length
         return length
 
     def of(self, text: str) -> int:

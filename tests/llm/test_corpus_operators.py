@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -89,6 +90,19 @@ def test_mix_meets_targets(docs, texts):
         assert abs(taken[s] - targets[s]) <= largest[s] / 2 + 1
 
 
+def test_mix_counts_rows_without_an_id(spark):
+    rows = [(None if n % 2 else n % 30, "w " * (n % 7 + 1), "a" if n % 3 else None) for n in range(900)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix_sources(frame).collect()
+    again = mixing.mix_sources(frame.repartition(7)).collect()
+    assert Counter(map(tuple, found)) == Counter(map(tuple, again)) and len(found) == len(rows)
+    taken, targets = Counter(), {}
+    for r in found:
+        taken[r.source_size] += r.taken
+        targets[r.source_size] = r.target
+    assert len(targets) == 2 and all(abs(taken[s] - t) <= 7 for s, t in targets.items())
+
+
 def test_text_measures(docs, texts):
     for r in quality.text_measures(docs).collect():
         text = texts[r.doc_id]
@@ -125,6 +139,19 @@ def test_pieces_equal_the_library():
         assert codec.decode(ids) == library.decode(ids)
 
 
+@needs_tokenizers
+def test_long_runs_outside_the_vocabulary():
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as file:
+        words = sentencepieces._Words(sentencepieces.PieceCodec(file.read()))
+    for text in ("\u1300" * 200_000, "\u1300a" * 50_000, "語\u1300 " * 20_000):
+        started, ids = time.monotonic(), library.encode(text)
+        assert sentencepieces._encoded(text, words) == (",".join(map(str, ids)), library.decode(ids))
+        assert time.monotonic() - started < 15
+    assert all(len(word) <= sentencepieces.CACHED_CHARACTERS for word in words)
+
+
 @needs_tokenizers
 def test_token_counts_equal_the_library(spark):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
@@ -333,3 +360,17 @@ def test_odd_tables(spark, rows):
         assert n == 4 or kept.columns == frame.columns
         if rows and n == 1:  # each text once, whatever repeats
             assert sorted(lower(r.text or "") for r in found) == sorted({lower(r[1] or "") for r in rows})
+
+
+def test_pipeline_keeps_every_text_of_shared_ids(spark):
+    import corpus_pipeline
+
+    rnd = random.Random(11)
+    texts = [" ".join(rnd.choice("abcdefghij") * rnd.randint(1, 9) for _ in range(60)) for _ in range(40)]
+    rows = [(None if n % 2 else 7, t, None, "a") for n, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows + rows[:10], "doc_id long, text string, lang string, source string")
+    frame = corpus_pipeline.drop_exact_copies(spark, frame, "")
+    assert sorted(r.text for r in frame.collect()) == sorted(texts)
+    assert sorted(r.text for r in corpus_pipeline.drop_near_copies(spark, frame, "").collect()) == sorted(texts)
+    mixed = corpus_pipeline.mix_by_source(spark, frame, "").collect()
+    assert abs(len(mixed) - 1.5 * len(texts)) <= 1 and {r.text for r in mixed} == set(texts)
