@@ -20,8 +20,14 @@ def _key(name: str):
     return F.col(f"`{name}`")
 
 
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number per row, by which decisions on rows find back to them
+    whatever their doc_id."""
+    return pin(docs.withColumn("__row", F.monotonically_increasing_id()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those where no language has half of the letters.
+    """Drop documents without a letter. Texts in several languages stay.
 
     The model learns from the labelled documents of this input. A missing ``lang`` is filled
     with the one found. Without any labelled text no language can be told, and all rows with a
@@ -33,8 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     columns = docs.columns
     # The operator's columns get names of their own, whatever else the documents carry.
     plain = docs.toDF(*[c if c == "text" else f"c{i}" for i, c in enumerate(columns)])
-    found = language.identify_languages(plain, model)
-    kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5))
+    kept = language.identify_languages(plain, model).where(F.col("lang_pred") != language.UNDETERMINED)
     own = {c: _key("text" if c == "text" else f"c{i}") for i, c in enumerate(columns)}
     own["lang"] = F.coalesce(own["lang"], F.col("lang_pred"))
     return kept.select(*[own[c].alias(c) for c in columns])
@@ -43,37 +48,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text, compared in lower case.
 
-    Of rows that repeat both doc_id and text one stays as well.
+    Of rows that repeat both doc_id and text one stays as well. The texts are shuffled once for
+    this, since the join and the choice among such rows share a key.
     """
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__text"))
+    def key(digest, doc_id):
+        return F.concat_ws(":", digest, doc_id.cast("long"))
+
+    kept = exact_dedup.exact_duplicates(docs).where("kept").select(key(F.col("text_sha256"), F.col("doc_id")).alias("__key"))
     # The same lower-casing of A-Z alone as the operator's.
     lower = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    first = Window.partitionBy("__digest", "doc_id").orderBy("__digest")
-    return (docs.withColumn("__digest", F.sha2(lower, 256))
-            .join(kept, (F.col("__digest") == F.col("__text")) & F.col("doc_id").eqNullSafe(F.col("__id")))
+    first = Window.partitionBy("__key").orderBy("__key")
+    return (docs.withColumn("__key", key(F.sha2(lower, 256), F.col("doc_id"))).join(kept, "__key")
             .withColumn("__nth", F.row_number().over(first)).where("__nth = 1").select(*map(_key, docs.columns)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group.
-
-    Rows that share a doc_id count as one document, of which one row stays. Rows without a
-    doc_id stay if no other document is near them.
-    """
-    groups = simhash.near_duplicates(docs, shingle_words=4, distance=4)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__id")).distinct()
-    first = Window.partitionBy("doc_id").orderBy("doc_id")
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")))
-            .withColumn("__nth", F.row_number().over(first)).where("__nth = 1 or doc_id is null").select(*map(_key, docs.columns)))
+    """Keep the first document of each near-duplicate group, in stored order."""
+    rows = _with_rows(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), shingle_words=4, distance=4)
+    later = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("__row"))
+    return rows.join(later, "__row", "left_anti").select(*map(_key, docs.columns))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources meet their target weights.
 
-    A document taken twice is there twice. Rows that share a doc_id are taken equally often.
+    A document taken twice is there twice.
     """
-    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__id"))).where("__copies > 0")
+    rows = _with_rows(docs)
+    copies = mixing.mix_sources(rows.select(F.col("__row").alias("doc_id"), "source", "text")).where("copies > 0")
+    return (rows.join(copies.select(F.col("doc_id").alias("__row"), F.col("copies").alias("__copies")), "__row")
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*map(_key, docs.columns)))
 
 
