@@ -19,7 +19,7 @@ from starhouse.llm.text import annotate, documents
 SPACE = "▁"
 #: Words whose pieces a worker keeps; beyond it the cache starts anew. Longer words, which in some
 #: scripts are whole sentences, are not kept, so the cache is bounded in bytes too.
-CACHED_WORDS, CACHED_CHARACTERS = 400_000, 32
+CACHED_WORDS, CACHED_CHARACTERS = 150_000, 32
 #: Pairs of pieces that a worker remembers as compatible or not.
 CACHED_PAIRS = 2_000_000
 #: Marks a piece that starts with no other piece.
