@@ -23,7 +23,7 @@ def _key(name: str):
 def _with_rows(docs: DataFrame) -> DataFrame:
     """The documents with a stored number per row, by which decisions on rows find back to them
     whatever their doc_id."""
-    return pin(docs.withColumn("__row", F.monotonically_increasing_id()))
+    return pin(docs.withColumn("__row", F.monotonically_increasing_id()), compression="zstd")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

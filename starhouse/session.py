@@ -69,17 +69,17 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-def pin(df: DataFrame) -> DataFrame:
+def pin(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Materialise a frame as Parquet in the shared checkpoint folder and cut its
     lineage.
 
     Used where two readers of one plan must see identical rows (for instance
     after a sampled range partitioning).  The copy lives in the folder every
     executor shares, so it survives the loss of executors, and reading it back
-    is a plain columnar scan.
+    is a plain columnar scan.  ``zstd`` stores long texts in less space.
     """
     path = scratch_dir(df.sparkSession, "pinned")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
 
 
