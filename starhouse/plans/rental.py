@@ -31,7 +31,7 @@ DEFAULT_AS_OF = dt.date(2018, 1, 1)
 
 # ---------------------------------------------------------------- cleaned sources
 
-def unique_payments(payment: DataFrame, cluster_by: str = "rental_id",
+def unique_payments(payment: DataFrame, cluster_by: str | None = "rental_id",
                     columns: list[str] | None = None) -> DataFrame:
     """Payments with identical repeated rows counted once.
 
@@ -39,13 +39,15 @@ def unique_payments(payment: DataFrame, cluster_by: str = "rental_id",
     ``payment_id`` and the ``columns`` a caller reads (all by default) take part,
     and the scan reads just those.  The de-duplication shuffle is
     hash-partitioned on ``cluster_by``, so a following join or aggregation on
-    that column reuses it instead of shuffling the payments a second time.
+    that column reuses it instead of shuffling the payments a second time.  Pass None
+    where that column may hold very many payments of one value, such as a customer's:
+    they are then spread evenly, and sums per value start in each task.
     Filters on the kept columns are pushed below the de-duplication.
     """
     if columns is not None:
-        keep = ["payment_id", cluster_by] + [c for c in columns if c not in ("payment_id", cluster_by)]
+        keep = dict.fromkeys(["payment_id", *([cluster_by] if cluster_by else []), *columns])
         payment = payment.select(*keep)
-    return payment.repartition(cluster_by).distinct()
+    return (payment.repartition(cluster_by) if cluster_by else payment).distinct()
 
 
 def current_customers(renter: DataFrame) -> DataFrame:
@@ -268,17 +270,18 @@ def star_matches_3nf(t: Tables) -> DataFrame:
 # ---------------------------------------------------------------- normalised-table reports
 
 def top_films_3nf(t: Tables, k: int = 10) -> DataFrame:
-    """Top grossing films straight from payments through rental and copy."""
+    """Top grossing films straight from payments through rental and copy; payments that reach no
+    film are one group without id and title."""
     pay = unique_payments(t.payment, columns=["amount"]).select("rental_id", "amount")
     j = (pay.join(t.rental.select("rental_id", "inventory_id"), "rental_id", "left")
          .join(t.inventory.select("inventory_id", "film_id"), "inventory_id", "left")
-         .join(t.film.select("film_id", "title"), "film_id", "left"))
-    g = j.groupBy(F.col("film_id").alias("id"), "title").agg(F.sum("amount").alias("gross_revenue"))
+         .join(t.film.select(F.col("film_id").alias("id"), "title"), F.col("film_id") == F.col("id"), "left"))
+    g = j.groupBy("id", "title").agg(F.sum("amount").alias("gross_revenue"))
     return g.orderBy(F.col("gross_revenue").desc(), F.col("id").asc_nulls_last()).limit(k)
 
 
 def _paid_by_city(t: Tables) -> DataFrame:
-    pay = unique_payments(t.payment, "customer_id", ["rental_id", "amount", "payment_date"])
+    pay = unique_payments(t.payment, None, ["customer_id", "rental_id", "amount", "payment_date"])
     cur = current_customers(t.renter).select("customer_id", "address_id")
     return pay.join(cur, "customer_id", "inner").join(t.address.select("address_id", "city"), "address_id", "inner")
 

@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from starhouse.operators import quality as Q
 from starhouse.plans import rental
-from starhouse.plans.shop import merge_versions
 from starhouse.session import Tables, pin, scratch_dir, unique_name
 from starhouse.sources.catalog import ensure_namespace
-from starhouse.sources.versioned import read_latest, write_version
 
 STAR_ORDER = ["dimdate", "dimcustomer", "dimstore", "dimmovie", "factsales"]
 
@@ -73,14 +71,13 @@ def build_and_store(spark: SparkSession, t: Tables, namespace: str, location: st
 
 
 def merge_into_table(spark: SparkSession, path: str, versions: DataFrame) -> DataFrame:
-    """Upsert customer versions into the versioned customer table at ``path``.
+    """Add customer versions to the table at ``path``; returns each customer's current row.
 
-    The current version is read and the merge written as the next version, so
-    no file that is being read is ever replaced.
+    Versions are appended and the latest is picked on reading, so neither their order of arrival
+    nor a repeated delivery matters.
     """
-    merged = merge_versions(read_latest(spark, path), versions)
-    write_version(merged, path)
-    return read_latest(spark, path)
+    versions.write.mode("append").parquet(path)
+    return rental.current_customers(spark.read.parquet(path))
 
 
 def cascade_store_keys(spark: SparkSession, t: Tables, key_map: DataFrame, location: str) -> DataFrame:

@@ -135,7 +135,7 @@ def customer_balance(renter: DataFrame, rental: DataFrame, inventory: DataFrame,
     fees = rf.groupBy("customer_id").agg(
         F.coalesce(F.sum("rental_rate"), F.lit(0)).cast("decimal(38,2)").alias("fees"),
         F.sum(late).cast("decimal(38,2)").alias("late_fees"))
-    pay = unique_payments(payment, "customer_id", ["amount", "payment_date"])
+    pay = unique_payments(payment, None, ["customer_id", "amount", "payment_date"])
     paid = pay.where(F.col("payment_date") <= cutoff).groupBy("customer_id").agg(
         F.sum("amount").cast("decimal(38,2)").alias("paid"))
     customers = renter.select("customer_id").distinct()
@@ -163,7 +163,7 @@ def rewards_report(payment: DataFrame, renter: DataFrame, min_purchases: int, mi
         raise ValueError("minimum purchases and minimum amount must both be non-zero")
     first, last = reward_month(as_of)
     day = F.to_date("payment_date")
-    pay = unique_payments(payment, "customer_id", ["amount", "payment_date"]) \
+    pay = unique_payments(payment, None, ["customer_id", "amount", "payment_date"]) \
         .where((day >= F.lit(first)) & (day <= F.lit(last)))
     qual = pay.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")) \
               .where((F.col("n") > min_purchases) & (F.col("total") > F.lit(min_amount).cast("decimal(20,2)")))

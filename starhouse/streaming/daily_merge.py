@@ -5,48 +5,27 @@ Instead of a reset and full reload, every day file adds only what is new:
 * new artist names and (song, artist) pairs get fresh keys after the largest
   key already stored (in the same orders as a full load), and existing keys are
   never changed or reused;
-* users are upserted to their latest play (the bucketed, versioned users
-  table of the streaming load, rewriting only the buckets a day touches);
-* plays not yet stored are appended once.
+* the latest play of each listener is appended to the users table of the streaming load;
+* plays and seconds not yet stored are appended once, by day.
 
-Artists, songs and songplays are append-only folders; every step is an anti
-join against what is stored, so loading a file again, or finishing a run that
-stopped half way, adds nothing twice.
+Every table is an append-only folder. Artists, songs, plays and seconds are compared with what is
+stored, so loading a file again, or finishing a run that stopped half way, adds nothing twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starhouse.functions.timeparts import epoch_ms_to_second
 from starhouse.operators.keys import dense_keys
 from starhouse.plans import music
 from starhouse.plans.music_specs import ARTISTS_SCHEMA, SONGS_SCHEMA
-from starhouse.sources.versioned import versions
-from starhouse.streaming.music_stream import upsert_users_batch
+from starhouse.session import pin
+from starhouse.sources.stored import stored_table
+from starhouse.streaming.music_stream import (SECOND_KEY, SONGPLAY_KEY, append_new_rows, append_users, read_stored, second_rows,
+                                              songplay_rows)
 
-SONGPLAYS_SCHEMA = T.StructType([
-    T.StructField("session_id", T.LongType()), T.StructField("songplay_id", T.IntegerType()),
-    T.StructField("start_time", T.TimestampNTZType()), T.StructField("user_id", T.LongType()),
-    T.StructField("artist_id", T.LongType()), T.StructField("song_id", T.LongType()),
-    T.StructField("level", T.StringType()), T.StructField("location", T.StringType()),
-    T.StructField("user_agent", T.StringType()),
-])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+SONGPLAY_COLUMNS = ["session_id", "songplay_id", "start_time", "user_id", "artist_id", "song_id", "level", "location", "user_agent"]
 
 
 def _next_keys(artists: DataFrame, songs: DataFrame) -> tuple[int, int]:
@@ -59,34 +38,31 @@ def _next_keys(artists: DataFrame, songs: DataFrame) -> tuple[int, int]:
 def catalogue_lookups(catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-name geography and per-pair best version of the catalogue, pinned once
     so that every day's merge reads them instead of re-aggregating the catalogue."""
-    from starhouse.session import pin
     return pin(music.artist_geography(catalogue)), pin(music.best_versions(catalogue))
 
 
 def merge_day(spark: SparkSession, store: str, day_log: DataFrame, catalogue: DataFrame,
               lookups: tuple[DataFrame, DataFrame] | None = None) -> None:
-    """Merge one day of log rows into the star stored under ``store``.
+    """Merge one day file of log rows into the star stored under ``store``.
 
     ``lookups`` (from ``catalogue_lookups``) saves re-aggregating the catalogue
-    when many days are merged in a row.
+    when many days are merged in a row. Of the stored plays and seconds, only the days that the
+    file touches are read.
     """
-    from starhouse.session import pin
     geo, vers = lookups or (music.artist_geography(catalogue), music.best_versions(catalogue))
     # The day is read by every step below: stage it once as Parquet.
     day_log = pin(day_log)
     plays = music.plays(day_log)
     artists_path, songs_path = f"{store}/artists", f"{store}/songs"
-    plays_path, users_path = f"{store}/songplays", f"{store}/users"
 
-    artists = _read(spark, artists_path, ARTISTS_SCHEMA)
-    songs = _read(spark, songs_path, SONGS_SCHEMA)
+    artists, songs = stored_table(spark, artists_path, ARTISTS_SCHEMA), stored_table(spark, songs_path, SONGS_SCHEMA)
     next_artist, next_song = _next_keys(artists, songs)
     names = plays.where(F.col("artist").isNotNull()).select(F.col("artist").alias("name")).distinct()
     new_names = names.join(artists.select("name"), "name", "left_anti")
     new_artists = new_names.join(geo, new_names["name"] == geo["artist_name"], "left").drop("artist_name")
     dense_keys(new_artists, "artist_id", [F.col("name").desc()], start=next_artist) \
         .select(*ARTISTS_SCHEMA.names).write.mode("append").parquet(artists_path)
-    artists = _read(spark, artists_path, ARTISTS_SCHEMA)
+    artists = stored_table(spark, artists_path, ARTISTS_SCHEMA)
 
     pairs = music.played_pairs(plays, artists)
     new_pairs = pairs.join(songs.select("title", "artist_id"), ["title", "artist_id"], "left_anti")
@@ -96,29 +72,20 @@ def merge_day(spark: SparkSession, store: str, day_log: DataFrame, catalogue: Da
     dense_keys(new_songs, "song_id", [F.col("title").asc(), F.col("artist_id").asc()],
                start=next_song).select(*SONGS_SCHEMA.names) \
         .write.mode("append").parquet(songs_path)
-    songs = _read(spark, songs_path, SONGS_SCHEMA)
-
-    done = versions(spark, users_path)
-    upsert_users_batch(spark, day_log, users_path, (done[-1] + 1) if done else 1)
+    songs = stored_table(spark, songs_path, SONGS_SCHEMA)
 
-    stored = _read(spark, plays_path, SONGPLAYS_SCHEMA).select("session_id", "songplay_id")
-    fresh = (music.unique_plays(day_log, music.FACT_COLUMNS)
-             .join(stored, (F.col("sessionId") == F.col("session_id")) & (F.col("itemInSession") == F.col("songplay_id")),
-                   "left_anti"))
-    a = artists.select(F.col("name").alias("_artist"), "artist_id")
-    s = songs.select(F.col("title").alias("_song"), F.col("artist_id").alias("_aid"), "song_id")
-    rows = (fresh.join(a, F.col("artist") == F.col("_artist"), "left")
-            .join(s, (F.col("song") == F.col("_song")) & (F.col("artist_id") == F.col("_aid")), "left"))
-    rows.select(F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("songplay_id"),
-                epoch_ms_to_second("ts").alias("start_time"), F.col("userId").cast("bigint").alias("user_id"),
-                "artist_id", "song_id", "level", "location", F.col("userAgent").alias("user_agent")) \
-        .write.mode("append").parquet(plays_path)
+    append_users(day_log, f"{store}/users")
+    append_new_rows(second_rows(day_log), SECOND_KEY, f"{store}/time")
+    a = artists.select(F.col("name").alias("artist"), "artist_id")
+    s = songs.select(F.col("title").alias("song"), "artist_id", "song_id")
+    rows = songplay_rows(day_log).join(a, "artist", "left").join(s, ["song", "artist_id"], "left").select(*SONGPLAY_COLUMNS)
+    append_new_rows(rows, SONGPLAY_KEY, f"{store}/songplays")
 
 
 def resolved_plays(spark: SparkSession, store: str) -> DataFrame:
     """Stored plays with artist name and title resolved through the stored keys."""
-    plays = _read(spark, f"{store}/songplays", SONGPLAYS_SCHEMA)
-    a = _read(spark, f"{store}/artists", ARTISTS_SCHEMA).select("artist_id", F.col("name").alias("artist_name"))
-    s = _read(spark, f"{store}/songs", SONGS_SCHEMA).select("song_id", "title")
+    plays = read_stored(spark, f"{store}/songplays")
+    a = stored_table(spark, f"{store}/artists", ARTISTS_SCHEMA).select("artist_id", F.col("name").alias("artist_name"))
+    s = stored_table(spark, f"{store}/songs", SONGS_SCHEMA).select("song_id", "title")
     return (plays.join(a, "artist_id", "left").join(s, "song_id", "left")
             .select("session_id", "songplay_id", "start_time", "user_id", "artist_name", "title"))

@@ -98,16 +98,18 @@ def test_orphans_count_rows_not_keys(spark):
     assert tuple(Q.orphans(child.limit(0), "k", parent, "id").first()) == (0, 0)
 
 
-def test_bucketed_users_upsert_in_batches(spark, sf001, tmp_path):
+def test_users_appended_in_batches(spark, sf001, tmp_path):
     from starhouse.plans import music
     from starhouse.session import Tables
     from starhouse.streaming import music_stream as S
     log = Tables(spark, sf001).log_data
     parts = log.randomSplit([0.3, 0.3, 0.4], seed=5)
     table = str(tmp_path / "users")
-    for version, part in [(1, parts[2]), (2, parts[0]), (3, parts[1]), (4, parts[1])]:
-        S.upsert_users_batch(spark, part, table, version)
-    got = S.read_users(spark, table)
+    for part in [parts[2], parts[0], parts[1], parts[1]]:
+        S.append_users(part, table)
+    S.newest_users(spark, table).write.parquet(f"{table}-compact")
+    assert spark.read.parquet(f"{table}-compact").count() == music.plays(log).select("userId").distinct().count()
+    got = S.read_users(spark, f"{table}-compact")
     want = music.users_table(music.plays(log))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 

@@ -51,6 +51,14 @@ def test_payments_shuffle_once_before_the_rental_join(spark, sf001):
     assert len(shuffles) <= 2
 
 
+@pytest.mark.parametrize("job", [shop.customer_balance_job, shop.rewards_report_job, rental.top_cities_3nf_job, rental.film_city_month_3nf_job])
+def test_no_customer_is_gathered_before_repeats_are_removed(spark, sf001, job):
+    """The first shuffle above the payments spreads them by payment, not by customer."""
+    text = _formatted(job(spark, sf001))
+    assert "REPARTITION_BY_COL" not in text
+    assert re.search(r"hashpartitioning\([^)]*payment_id", text)
+
+
 def test_songplays_read_the_log_once(spark, sf001):
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "200")

@@ -1,4 +1,4 @@
-"""Delimited loads, CSV copies, manifests and versioned tables on files the tests write."""
+"""Delimited loads, CSV copies, manifests and stored tables on files the tests write."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from starhouse.sources.delimited import load_delimited, read_csv_by_position, read_csv_inferred, write_csv, write_delimited
 from starhouse.sources.files import day_file_manifest, file_manifest
-from starhouse.sources.versioned import read_latest, versions, write_version
+from starhouse.sources.stored import replace_partitions, stored_table
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
                        T.StructField("price", T.DecimalType(8, 2))])
@@ -52,14 +52,18 @@ def test_manifests(spark, tmp_path):
     assert file_manifest(spark, str(tmp_path / "logs")).count() == 3
 
 
-def test_versioned_table(spark, tmp_path):
-    path = str(tmp_path / "t")
-    assert read_latest(spark, path) is None
-    write_version(spark.createDataFrame([(1,)], "a int"), path)
-    write_version(spark.createDataFrame([(2,)], "a int"), path)
-    assert versions(spark, path) == [1, 2]
-    assert [r.a for r in read_latest(spark, path).collect()] == [2]
-    assert [r.a for r in read_latest(spark, path, below=2).collect()] == [1]
+def test_stored_table_and_its_partitions(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "a int, part int"
+    assert stored_table(spark, path, schema).count() == 0
+    for rows in ([(1, 1), (2, 2)], [(3, 2), (4, 2)], [(3, 2), (4, 2)]):
+        replace_partitions(spark.createDataFrame(rows, schema), path, "part")
+    assert sorted(map(tuple, stored_table(spark, path, schema).collect())) == [(1, 1), (3, 2), (4, 2)]
+
+
+def test_delimited_text_keeps_outer_spaces(spark, tmp_path):
+    rows = [(1, " a ", None), (2, "  ", None), (3, "b\t", None)]
+    write_delimited(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "d"))
+    assert sorted(map(tuple, load_delimited(spark, str(tmp_path / "d"), SCHEMA).collect())) == rows
 
 
 def test_csv_with_found_types(spark, tmp_path):
