@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from starhouse.llm.components import connected_components
 from starhouse.llm.text import map_batches
@@ -23,8 +24,6 @@ TILE_ROWS = 2_048
 RECALL = 0.99
 _SEED = 42
 
-_HASHED = pa.schema([("vec_id", pa.int64()), ("digest", pa.binary()), ("codes", pa.list_(pa.int64())),
-                     ("vector", pa.list_(pa.float64()))])
 _LINKED = "node long, root long, links long"
 
 
@@ -46,8 +45,23 @@ def sign_codes(vectors: np.ndarray, bits: int, tables: int) -> np.ndarray:
     return signs.astype(np.int64) @ (np.int64(1) << np.arange(bits, dtype=np.int64))
 
 
+def unit_vectors(values: np.ndarray) -> np.ndarray:
+    """Rows scaled to length one in double precision; what has no direction becomes not finite."""
+    values = values.astype(np.float64)
+    with np.errstate(all="ignore"):
+        # Scaled first, so that squares of very large or small numbers stay within range.
+        scaled = values / np.abs(values).max(axis=1, keepdims=True)
+        return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
+
+
 def _hashed(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
-    """Every row with its unit vector, that vector's digest and its codes; all null where it can't be compared."""
+    """Every row with its vector, that vector's digest and its codes; all null where it can't be compared.
+
+    Vectors keep the precision they came in, since they are copied for every table.
+    """
+    single = vectors.schema["embedding"].dataType.elementType == FloatType()
+    number = pa.float32() if single else pa.float64()
+    schema = pa.schema([("vec_id", pa.int64()), ("digest", pa.binary()), ("codes", pa.list_(pa.int64())), ("vector", pa.list_(number))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,18 +73,15 @@ def _hashed(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
                     lengths.setdefault(length, []).append(row)
             for length, rows in lengths.items():
                 values = column.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
-                with np.errstate(all="ignore"):  # what cannot be compared turns up as not finite
-                    # Scaled first, so that squares of very large or small numbers stay within range.
-                    scaled = values / np.abs(values).max(axis=1, keepdims=True)
-                    units = scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
+                units = unit_vectors(values)
                 good = np.flatnonzero(np.isfinite(units).all(axis=1) & np.isfinite(values).all(axis=1))
                 codes = sign_codes(units[good], bits, tables)
                 for at, code in zip(good.tolist(), codes):
-                    found[rows[at]] = hashlib.sha256(values[at].tobytes()).digest(), code, units[at]
+                    found[rows[at]] = hashlib.sha256(values[at].tobytes()).digest(), code, values[at]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(list(c), t) for c, t in zip(zip(*found), _HASHED.types[1:]))], schema=_HASHED)
+                [batch.column(0), *(pa.array(list(c), t) for c, t in zip(zip(*found), schema.types[1:]))], schema=schema)
 
-    return map_batches(vectors, run, "vec_id long, digest binary, codes array<long>, vector array<double>")
+    return map_batches(vectors, run, f"vec_id long, digest binary, codes array<long>, vector array<{'float' if single else 'double'}>")
 
 
 def connected_rows(near: np.ndarray) -> np.ndarray:
@@ -98,7 +109,7 @@ def _compare(threshold: float):
         alone = key[3].as_py() == key[4].as_py()
         left = np.flatnonzero(in_first)
         right = left if alone else np.flatnonzero(~in_first)
-        near = matrix("vector", left) @ matrix("vector", right).T >= threshold
+        near = unit_vectors(matrix("vector", left)) @ unit_vectors(matrix("vector", right)).T >= threshold
         if alone:
             np.fill_diagonal(near, False)
         if near.any():
@@ -137,7 +148,7 @@ def near_vectors(classes: DataFrame, threshold: float) -> DataFrame:
     """Links found between different vectors: per unit of work and linked ``node``, how many vectors it
     links to (``links``, copies counted) and one node it is connected with (``root``).
 
-    ``classes`` has ``node``, ``copies``, ``codes`` and the unit ``vector``. Vectors are compared with
+    ``classes`` has ``node``, ``copies``, ``codes`` and ``vector``. Vectors are compared with
     those of their bucket in each table; a large bucket is cut into tiles, and each pair of tiles is
     one task's work, so that no bucket lands whole in one task and no list of pairs is ever made.
     """
@@ -167,7 +178,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, recall:
     Counting every link takes time that grows with the square of the size of a dense group.
     """
     bits, tables = table_sizes(vectors.count(), threshold, recall)
-    plain = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    single = vectors.schema["embedding"].dataType.elementType == FloatType()
+    plain = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
+                           F.col("embedding").cast("array<float>" if single else "array<double>").alias("embedding"))
     hashed = pin(_hashed(plain, bits, tables))
     classes = pin(hashed.where(F.col("digest").isNotNull()).groupBy("digest")
                   .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("codes").alias("codes"),
