@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.plans import erasure, film_search, listener_sketches, play_layout, recommendations, sequences
+from starhouse.plans import charts, erasure, film_search, listener_sketches, play_layout, recommendations, sequences
 from starhouse.plans.music import unique_plays
 from starhouse.session import Tables
 from starhouse.streaming import session_stream
@@ -126,6 +126,12 @@ def test_erased_listeners_are_in_no_file(spark, sf001):
     assert all(r.rows_erased == 0 and r.rows_before == r.rows_after > 0 for r in again)
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_weekly_chart_matches_sql(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    assert_same_rows(charts.weekly_song_chart_job(spark, source), source, charts.WEEKLY_SONG_CHART_SQL)
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_film_search_matches_sql(spark, request, folder):
     source = request.getfixturevalue(folder)
