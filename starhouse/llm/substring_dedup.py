@@ -8,7 +8,11 @@ compute it alone, and Spark brings equal ranks together to see which are shared.
 Positions whose rank no other document has are out, which is nearly all of them. To see that
 without shuffling every position, the first comparison takes the lowest-ranked short prefix
 of each threshold-long string: two equal strings choose the same one. Only around shared
-ones are the ranks of full length compared.
+ones are the ranks of full length compared, and those are 128 bits wide: over 100 TB of text a
+false match is less likely than one in a billion.
+
+Each chunk of text is compared with itself first. A string that a third of all documents share
+is then shuffled once for a chunk, not once for a document.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +34,12 @@ ANCHOR = 24
 REACH = LENGTH - ANCHOR
 #: Bytes of text that are ranked together.
 CHUNK_BYTES = 4_000_000
+#: Bytes of text whose positions are compared together, on average.
+BUCKET_BYTES = 32_000_000
 #: Takes the place of a null doc_id: later than all others.
 LAST_ID = (1 << 63) - 1
 
-_BYTE_RANKS = np.random.default_rng(50).integers(1, 1 << 63, 256, np.uint64)
+_BYTE_RANKS, _OTHER_BYTE_RANKS = np.random.default_rng(50).integers(1, 1 << 63, (2, 256), np.uint64)
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -48,9 +55,9 @@ def _double(ranks: np.ndarray, offset: int) -> np.ndarray:
     return _pair(ranks[:len(ranks) - offset], ranks[offset:])
 
 
-def prefix_ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def prefix_ranks(data: np.ndarray, byte_ranks: np.ndarray = _BYTE_RANKS) -> tuple[np.ndarray, np.ndarray]:
     """Ranks of the ``ANCHOR`` and of the ``LENGTH`` bytes from each position."""
-    eight = _double(_double(_double(_BYTE_RANKS[data], 1), 2), 4)
+    eight = _double(_double(_double(byte_ranks[data], 1), 2), 4)
     sixteen = _double(eight, 8)
     anchor = _pair(sixteen[:len(sixteen) - 8], eight[16:])
     return anchor, _double(_double(sixteen, 16), LENGTH - 32)
@@ -101,34 +108,12 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
         first = end
 
 
-# Positions travel in bundles, one per batch and bucket, as plain arrays: a row for each would
-# cost several times their bytes. ``rank`` sends equal ranks to one bucket.
-_BUNDLE = "bucket int, rank binary, around binary, doc_id binary, text_key binary, at binary"
-_TYPES = {"rank": np.uint64, "around": np.uint64, "doc_id": np.int64, "text_key": np.int64, "at": np.int32}
-
-
-def _bundles(buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
-    bucket = (columns["rank"] % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    used, first = np.unique(bucket[order], return_index=True)
-    cut = [*first.tolist(), len(order)]
-    arrays = [pa.array(used, pa.int32())]
-    for name, kind in _TYPES.items():
-        values = columns[name].astype(kind, copy=False)[order]
-        arrays.append(pa.array([values[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()))
-    return pa.RecordBatch.from_arrays(arrays, names=["bucket", *_TYPES])
-
+def _shared_ranks(rank: np.ndarray, around: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Positions whose rank several documents have, ordered by rank, surroundings and document.
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the ranks of a bucket show: positions whose surroundings stand in an earlier
-    document as they are, and open ones, which share the rank but not all around it."""
-    parts = {name: [] for name in _TYPES}
-    for batch in batches:
-        for name, kind in _TYPES.items():
-            parts[name] += [np.frombuffer(x, kind) for x in batch.column(batch.schema.get_field_index(name)).to_pylist()]
-    if not parts["rank"]:
-        return
-    rank, around, doc, key, at = (np.concatenate(parts.pop(name)) for name in list(_TYPES))
+    With them, whether each opens a new rank, whether it opens new surroundings, whether an
+    earlier document has the same surroundings, and whether those of the rank differ.
+    """
     # Most ranks belong to one document; only the others are looked at closely.
     order = np.argsort(rank)
     opens = np.append(True, np.diff(rank[order]) != 0)
@@ -136,30 +121,81 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     several = np.maximum.reduceat(sorted_doc, first) > np.minimum.reduceat(sorted_doc, first)
     order = order[several[np.cumsum(opens) - 1]]
     if not len(order):
-        return
+        return order, *[np.zeros(0, bool)] * 4
     order = order[np.lexsort((doc[order], around[order], rank[order]))]
     rank, around, doc = rank[order], around[order], doc[order]
     new_rank = np.append(True, rank[1:] != rank[:-1])
     new_around = new_rank | np.append(True, around[1:] != around[:-1])
     repeated = doc > doc[np.flatnonzero(new_around)][np.cumsum(new_around) - 1]
-    first, group = np.flatnonzero(new_rank), np.cumsum(new_rank) - 1
-    varied = np.add.reduceat(new_around.astype(np.int64), first) > 1
-    found = repeated | varied[group]
-    taken = order[found]
-    for a in range(0, len(taken), 200_000):
-        part = taken[a:a + 200_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[found][a:a + 200_000]), pa.array(key[part]), pa.array(at[part]), pa.array(repeated[found][a:a + 200_000])],
-            names=["doc_id", "text_key", "at", "repeated"])
+    varied = np.add.reduceat(new_around.astype(np.int64), np.flatnonzero(new_rank)) > 1
+    return order, new_rank, new_around, repeated, varied[np.cumsum(new_rank) - 1]
+
+
+# Positions travel in bundles, one per chunk and bucket, as plain arrays: a row for each would
+# cost several times their bytes. Equal ranks go to one bucket. Positions that their own chunk
+# has settled have no rank any more, and their document chooses the bucket.
+_TYPES = {"doc_id": np.int64, "text_key": np.int64, "at": np.int32, "rank": np.uint64, "around": np.uint64, "repeated": np.bool_}
+_BUNDLE = ", ".join(["bucket int", *(f"{name} binary" for name in _TYPES)])
+
+
+def _bundle(buckets: int, by: str, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    bucket = (columns[by].astype(np.uint64) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    used, first = np.unique(bucket[order], return_index=True)
+    cut = [*first.tolist(), len(order)]
+    arrays = [pa.array(used, pa.int32())]
+    for name, kind in _TYPES.items():
+        if name in columns:
+            values = columns[name].astype(kind, copy=False)[order]
+            arrays.append(pa.array([values[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()))
+        else:
+            arrays.append(pa.nulls(len(used), pa.binary()))
+    return pa.RecordBatch.from_arrays(arrays, names=["bucket", *_TYPES])
+
+
+def _bundles(buckets: int, each_around: bool, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What a chunk shows by itself, and the positions left to compare with other chunks.
+
+    Of the settled positions one of each rank, or of each rank and surroundings, is still compared:
+    it shows other chunks what stands here.
+    """
+    if not len(columns["rank"]):
+        return
+    order, new_rank, new_around, repeated, varied = _shared_ranks(columns["rank"], columns["around"], columns["doc_id"])
+    known = repeated | varied
+    if known.any():
+        settled = {name: columns[name][order[known]] for name in ("doc_id", "text_key", "at")}
+        yield _bundle(buckets, "text_key", settled | {"repeated": repeated[known]})
+    left = np.ones(len(columns["rank"]), bool)
+    left[order[known & ~(new_around if each_around else new_rank)]] = False
+    yield _bundle(buckets, "rank", {name: values[left] for name, values in columns.items()})
+
+
+def _compare(bucket: pa.Table) -> pa.Table:
+    """What the ranks of a bucket show: positions whose surroundings stand in an earlier
+    document as they are, and open ones, which share the rank but not all around it."""
+    settled = pc.is_null(bucket["rank"])
+
+    def joined(rows: pa.Table, name: str) -> np.ndarray:
+        return np.frombuffer(b"".join(rows[name].to_pylist()), _TYPES[name])
+
+    found = [[joined(bucket.filter(settled), name) for name in ("doc_id", "text_key", "at", "repeated")]]
+    ranked = bucket.filter(pc.invert(settled))
+    if len(ranked):
+        doc = joined(ranked, "doc_id")
+        order, _, _, repeated, varied = _shared_ranks(joined(ranked, "rank"), joined(ranked, "around"), doc)
+        known = repeated | varied
+        taken = order[known]
+        found.append([doc[taken], joined(ranked, "text_key")[taken], joined(ranked, "at")[taken], repeated[known]])
+    return pa.table([np.concatenate(parts) for parts in zip(*found)], names=["doc_id", "text_key", "at", "repeated"])
 
 
 _FOUND = "doc_id long, text_key long, at int, repeated boolean"
 
 
-def _shared(texts: DataFrame, rank_texts, buckets: int) -> DataFrame:
-    """Positions whose ranks several documents have."""
-    bundles = map_batches(texts, rank_texts, _BUNDLE)
-    return pin(map_batches(bundles.repartition(buckets, "bucket"), _compare, _FOUND))
+def _shared(texts: DataFrame, rank_texts) -> DataFrame:
+    """Positions whose ranks several documents have. A task holds one bucket at a time."""
+    return pin(map_batches(texts, rank_texts, _BUNDLE).groupBy("bucket").applyInArrow(_compare, _FOUND))
 
 
 def _removed(size: int, around: np.ndarray | None, starts: np.ndarray | None) -> np.ndarray:
@@ -183,8 +219,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     not of what is left, and never cross documents. Null texts count as empty. A null doc_id
     counts as larger than all others; rows with equal doc_ids don't remove from each other.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    # Several buckets for each task keep the tasks even on small tables.
+    buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
                         F.xxhash64(text).alias("text_key"), text.alias("text"))
 
@@ -195,9 +233,9 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
             for first, part in _chunks([t for _, t in rows]):
                 own = np.array([n for n, _ in rows[first:first + len(part)]])
                 doc, at, rank, around = _Ranked(part).anchors()
-                yield _bundles(buckets, rank=rank, around=around, doc_id=ids[own[doc]], text_key=keys[own[doc]], at=at)
+                yield from _bundles(buckets, False, rank=rank, around=around, doc_id=ids[own[doc]], text_key=keys[own[doc]], at=at)
 
-    near = _shared(texts.where(F.length("text") > 0), anchors, buckets)
+    near = _shared(texts.where(F.length("text") > 0), anchors)
 
     def full_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach = np.arange(REACH + 1)
@@ -216,14 +254,15 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                 edges[at] += 1
                 edges[at + LENGTH] -= 1
                 used = np.cumsum(edges[:-1]) > 0
-                rank = prefix_ranks(np.frombuffer(b"".join(part), np.uint8)[used])[1][(np.cumsum(used) - 1)[at]]
+                data, moved = np.frombuffer(b"".join(part), np.uint8)[used], (np.cumsum(used) - 1)[at]
+                rank, other = (prefix_ranks(data, table)[1][moved] for table in (_BYTE_RANKS, _OTHER_BYTE_RANKS))
                 doc = np.searchsorted(begin + size, at, side="right")
-                yield _bundles(buckets, rank=rank, around=np.zeros(len(at)), doc_id=np.array(ids[first:first + len(part)])[doc],
-                               text_key=np.array(keys[first:first + len(part)])[doc], at=at - begin[doc])
+                yield from _bundles(buckets, True, rank=rank, around=other, doc_id=np.array(ids[first:first + len(part)])[doc],
+                                    text_key=np.array(keys[first:first + len(part)])[doc], at=at - begin[doc])
 
     key = ["doc_id", "text_key"]
     unsettled = near.where("not repeated").groupBy(key).agg(F.collect_set("at").alias("open"))
-    strings = _shared(texts.join(unsettled, key).select(*key, "text", "open"), full_ranks, buckets)
+    strings = _shared(texts.join(unsettled, key).select(*key, "text", "open"), full_ranks)
     found = (near.where("repeated").select(*key, F.col("at").alias("around"), F.lit(None).cast("int").alias("start"))
              .unionByName(strings.where("repeated").select(*key, F.lit(None).cast("int").alias("around"), F.col("at").alias("start")))
              .groupBy(key).agg(F.collect_set("around").alias("around"), F.collect_set("start").alias("starts")))

@@ -250,6 +250,16 @@ def test_repeated_strings(spark):
         assert r.n_removed == r.n_bytes - len(r.kept)
 
 
+def test_strings_shared_by_most_documents(spark):
+    """A passage in most documents, whole or between changing neighbours, goes from all but the first."""
+    rnd = random.Random(11)
+    passage = "".join(rnd.choice("abcdefgh ") for _ in range(70))
+    texts = {n: "".join([f"{rnd.random()} " * (n % 3), passage[:70 - n % 4 * 15], "-" * (n % 5 * 40), f" {rnd.random()}"]) for n in range(600)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(7)
+    expected = brute_force_removal(texts)
+    assert {r.doc_id: bytes(r.kept) for r in substring_dedup.remove_repeated_strings(frame).collect()} == expected
+
+
 def test_repeated_lines(spark):
     rnd = random.Random(8)
     lines = [f"line {n} {rnd.random()}" for n in range(60)]
