@@ -8,8 +8,8 @@ compute it alone, and Spark brings equal ranks together to see which are shared.
 Positions whose rank no other document has are out, which is nearly all of them. To see that
 without shuffling every position, the first comparison takes the lowest-ranked short prefix
 of each threshold-long string: two equal strings choose the same one. Only around shared
-ones are the ranks of full length compared, and those are 128 bits wide: over 100 TB of text a
-false match is less likely than one in a billion.
+ones are the ranks of full length compared, and those are 96 bits wide: even if a tenth of
+100 TB of text is compared, a false match is less likely than one in a thousand.
 
 Each chunk of text is compared with itself first. A string that a third of all documents share
 is then shuffled once for a chunk, not once for a document.
@@ -133,13 +133,14 @@ def _shared_ranks(rank: np.ndarray, around: np.ndarray, doc: np.ndarray) -> tupl
 
 # Positions travel in bundles, one per chunk and bucket, as plain arrays: a row for each would
 # cost several times their bytes. Equal ranks go to one bucket. Positions that their own chunk
-# has settled have no rank any more, and their document chooses the bucket.
-_TYPES = {"doc_id": np.int64, "text_key": np.int64, "at": np.int32, "rank": np.uint64, "around": np.uint64, "repeated": np.bool_}
+# has settled have no rank any more, and their document chooses the bucket. The second half of
+# full ranks needs only the room of ``other``; surroundings take that of ``around``.
+_TYPES = {"doc_id": np.int64, "text_key": np.int64, "at": np.int32, "rank": np.uint64, "around": np.uint64, "other": np.uint32, "repeated": np.bool_}
 _BUNDLE = ", ".join(["bucket int", *(f"{name} binary" for name in _TYPES)])
 
 
-def _bundle(buckets: int, by: str, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    bucket = (columns[by].astype(np.uint64) % np.uint64(buckets)).astype(np.int32)
+def _bundle(buckets: int, by: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    bucket = (by.astype(np.uint64) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     used, first = np.unique(bucket[order], return_index=True)
     cut = [*first.tolist(), len(order)]
@@ -153,22 +154,22 @@ def _bundle(buckets: int, by: str, columns: dict[str, np.ndarray]) -> pa.RecordB
     return pa.RecordBatch.from_arrays(arrays, names=["bucket", *_TYPES])
 
 
-def _bundles(buckets: int, each_around: bool, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _bundles(buckets: int, second: str, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
     """What a chunk shows by itself, and the positions left to compare with other chunks.
 
-    Of the settled positions one of each rank, or of each rank and surroundings, is still compared:
-    it shows other chunks what stands here.
+    ``second`` is the column compared beside the rank. Of the settled positions one of each rank,
+    or of each full rank, is still compared: it shows other chunks what stands here.
     """
     if not len(columns["rank"]):
         return
-    order, new_rank, new_around, repeated, varied = _shared_ranks(columns["rank"], columns["around"], columns["doc_id"])
+    order, new_rank, new_around, repeated, varied = _shared_ranks(columns["rank"], columns[second], columns["doc_id"])
     known = repeated | varied
     if known.any():
         settled = {name: columns[name][order[known]] for name in ("doc_id", "text_key", "at")}
-        yield _bundle(buckets, "text_key", settled | {"repeated": repeated[known]})
+        yield _bundle(buckets, settled["doc_id"] ^ settled["text_key"], settled | {"repeated": repeated[known]})
     left = np.ones(len(columns["rank"]), bool)
-    left[order[known & ~(new_around if each_around else new_rank)]] = False
-    yield _bundle(buckets, "rank", {name: values[left] for name, values in columns.items()})
+    left[order[known & ~(new_around if second == "other" else new_rank)]] = False
+    yield _bundle(buckets, columns["rank"][left], {name: values[left] for name, values in columns.items()})
 
 
 def _compare(bucket: pa.Table) -> pa.Table:
@@ -182,8 +183,8 @@ def _compare(bucket: pa.Table) -> pa.Table:
     found = [[joined(bucket.filter(settled), name) for name in ("doc_id", "text_key", "at", "repeated")]]
     ranked = bucket.filter(pc.invert(settled))
     if len(ranked):
-        doc = joined(ranked, "doc_id")
-        order, _, _, repeated, varied = _shared_ranks(joined(ranked, "rank"), joined(ranked, "around"), doc)
+        doc, second = joined(ranked, "doc_id"), "other" if ranked["around"].null_count else "around"
+        order, _, _, repeated, varied = _shared_ranks(joined(ranked, "rank"), joined(ranked, second), doc)
         known = repeated | varied
         taken = order[known]
         found.append([doc[taken], joined(ranked, "text_key")[taken], joined(ranked, "at")[taken], repeated[known]])
@@ -220,11 +221,12 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     counts as larger than all others; rows with equal doc_ids don't remove from each other.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+    size, repeats = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0)), F.count("*") - F.count_distinct(doc_id)).first()
     # Several buckets for each task keep the tasks even on small tables.
-    buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
-                        F.xxhash64(text).alias("text_key"), text.alias("text"))
+    buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
+    # Where ids repeat, the text tells rows apart. Elsewhere its hash would only take room in every position.
+    texts = docs.select(doc_id.alias("doc_id"), (F.xxhash64(text) if repeats else F.lit(0).cast("long")).alias("text_key"), text.alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,7 +235,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
             for first, part in _chunks([t for _, t in rows]):
                 own = np.array([n for n, _ in rows[first:first + len(part)]])
                 doc, at, rank, around = _Ranked(part).anchors()
-                yield from _bundles(buckets, False, rank=rank, around=around, doc_id=ids[own[doc]], text_key=keys[own[doc]], at=at)
+                yield from _bundles(buckets, "around", rank=rank, around=around, doc_id=ids[own[doc]], text_key=keys[own[doc]], at=at)
 
     near = _shared(texts.where(F.length("text") > 0), anchors)
 
@@ -256,8 +258,9 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                 used = np.cumsum(edges[:-1]) > 0
                 data, moved = np.frombuffer(b"".join(part), np.uint8)[used], (np.cumsum(used) - 1)[at]
                 rank, other = (prefix_ranks(data, table)[1][moved] for table in (_BYTE_RANKS, _OTHER_BYTE_RANKS))
+                other = (other >> np.uint64(32)).astype(np.uint32)
                 doc = np.searchsorted(begin + size, at, side="right")
-                yield from _bundles(buckets, True, rank=rank, around=other, doc_id=np.array(ids[first:first + len(part)])[doc],
+                yield from _bundles(buckets, "other", rank=rank, other=other, doc_id=np.array(ids[first:first + len(part)])[doc],
                                     text_key=np.array(keys[first:first + len(part)])[doc], at=at - begin[doc])
 
     key = ["doc_id", "text_key"]
