@@ -32,8 +32,10 @@ from starhouse.session import pin
 LENGTH = 50
 ANCHOR = 24
 REACH = LENGTH - ANCHOR
-#: Bytes of text that are ranked together.
+#: Bytes of text whose positions are compared before any are shuffled, and of text ranked at once:
+#: ranks take many times the room of their text until the positions are chosen.
 CHUNK_BYTES = 4_000_000
+PIECE_BYTES = 500_000
 #: Bytes of text whose positions are compared together, on average.
 BUCKET_BYTES = 32_000_000
 #: Takes the place of a null doc_id: later than all others.
@@ -97,17 +99,53 @@ class _Ranked:
         return doc, at - self.starts[doc], self.anchor[at], around
 
 
-def _chunks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+def _chunks(texts: list[bytes], most: int) -> Iterator[tuple[int, list[bytes]]]:
     first = 0
     while first < len(texts):
         end, size = first, 0
-        while end < len(texts) and (end == first or size + len(texts[end]) <= CHUNK_BYTES):
+        while end < len(texts) and (end == first or size + len(texts[end]) <= most):
             size += len(texts[end])
             end += 1
         yield first, texts[first:end]
         first = end
 
 
+def _positions(texts: list[bytes], ranks: Callable) -> Iterator[list[np.ndarray]]:
+    """What ``ranks`` finds in each chunk: row of ``texts``, place in it, rank and a second value.
+
+    ``ranks`` gets the first row of a piece and its texts, and counts rows from there.
+    """
+    for first, chunk in _chunks(texts, CHUNK_BYTES):
+        found = []
+        for n, piece in _chunks(chunk, PIECE_BYTES):
+            row, *columns = ranks(first + n, piece)
+            found.append((row + first + n, *columns))
+        yield [np.concatenate(column) for column in zip(*found)]
+
+
+def _strings(texts: list[bytes], doc: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Document, position and the two ranks of each full-length string that chose one of the
+    prefixes at ``near`` in the documents ``doc``; others are found by the prefix they chose."""
+    size = np.array([len(t) for t in texts])
+    begin = np.cumsum(size) - size
+    start = near[:, None] - np.arange(REACH + 1)
+    which, back = np.nonzero((start >= 0) & (start <= (size[doc] - LENGTH)[:, None]))
+    at = begin[doc[which]] + near[which] - back
+    # Ranks are taken only of the bytes that these strings cover, moved together.
+    edges = np.zeros(int(size.sum()) + 1, np.int32)
+    np.add.at(edges, at, 1)
+    np.add.at(edges, at + LENGTH, -1)
+    used = np.cumsum(edges[:-1]) > 0
+    data, moved = np.frombuffer(b"".join(texts), np.uint8)[used], np.cumsum(used) - 1
+    if not len(at):
+        return at, at, at.astype(np.uint64), at.astype(np.uint32)
+    anchor, rank = prefix_ranks(data)
+    at = np.unique(at[_slide(anchor, REACH + 1, np.minimum)[moved[at]] == anchor[moved[at + back]]])
+    other = prefix_ranks(data, _OTHER_BYTE_RANKS)[1][moved[at]]
+    doc = np.searchsorted(begin + size, at, side="right")
+    return doc, at - begin[doc], rank[moved[at]], (other >> np.uint64(32)).astype(np.uint32)
+
+
 def _shared_ranks(rank: np.ndarray, around: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
     """Positions whose rank several documents have, ordered by rank, surroundings and document.
 
@@ -134,10 +172,24 @@ def _shared_ranks(rank: np.ndarray, around: np.ndarray, doc: np.ndarray) -> tupl
 # Positions travel in bundles, one per chunk and bucket, as plain arrays: a row for each would
 # cost several times their bytes. Equal ranks go to one bucket. Positions that their own chunk
 # has settled have no rank any more, and their document chooses the bucket. The second half of
-# full ranks needs only the room of ``other``; surroundings take that of ``around``.
+# full ranks needs only the room of ``other``; surroundings take that of ``around``. The first
+# bytes of all values come first, then the second ones, and so on: most of the upper bytes are
+# alike, and shuffles compress them to nearly nothing.
 _TYPES = {"doc_id": np.int64, "text_key": np.int64, "at": np.int32, "rank": np.uint64, "around": np.uint64, "other": np.uint32, "repeated": np.bool_}
 _BUNDLE = ", ".join(["bucket int", *(f"{name} binary" for name in _TYPES)])
 
+#: Ranks of short prefixes keep so many bits besides those that choose the bucket. Should two different
+#: prefixes of a bucket agree in them, their surroundings still differ, and full ranks settle it.
+_ANCHOR_BITS = np.uint64((1 << 40) - 1)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+
 
 def _bundle(buckets: int, by: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     bucket = (by.astype(np.uint64) % np.uint64(buckets)).astype(np.int32)
@@ -148,7 +200,7 @@ def _bundle(buckets: int, by: np.ndarray, columns: dict[str, np.ndarray]) -> pa.
     for name, kind in _TYPES.items():
         if name in columns:
             values = columns[name].astype(kind, copy=False)[order]
-            arrays.append(pa.array([values[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()))
+            arrays.append(pa.array([_packed(values[a:b]) for a, b in zip(cut, cut[1:])], pa.binary()))
         else:
             arrays.append(pa.nulls(len(used), pa.binary()))
     return pa.RecordBatch.from_arrays(arrays, names=["bucket", *_TYPES])
@@ -169,7 +221,9 @@ def _bundles(buckets: int, second: str, **columns: np.ndarray) -> Iterator[pa.Re
         yield _bundle(buckets, settled["doc_id"] ^ settled["text_key"], settled | {"repeated": repeated[known]})
     left = np.ones(len(columns["rank"]), bool)
     left[order[known & ~(new_around if second == "other" else new_rank)]] = False
-    yield _bundle(buckets, columns["rank"][left], {name: values[left] for name, values in columns.items()})
+    by, rank = columns["rank"][left], columns["rank"][left] // np.uint64(buckets)
+    ranked = {name: values[left] for name, values in columns.items()} | {"rank": rank if second == "other" else rank & _ANCHOR_BITS}
+    yield _bundle(buckets, by, ranked)
 
 
 def _compare(bucket: pa.Table) -> pa.Table:
@@ -178,7 +232,7 @@ def _compare(bucket: pa.Table) -> pa.Table:
     settled = pc.is_null(bucket["rank"])
 
     def joined(rows: pa.Table, name: str) -> np.ndarray:
-        return np.frombuffer(b"".join(rows[name].to_pylist()), _TYPES[name])
+        return np.concatenate([np.zeros(0, _TYPES[name]), *(_unpacked(x, _TYPES[name]) for x in rows[name].to_pylist())])
 
     found = [[joined(bucket.filter(settled), name) for name in ("doc_id", "text_key", "at", "repeated")]]
     ranked = bucket.filter(pc.invert(settled))
@@ -196,18 +250,20 @@ _FOUND = "doc_id long, text_key long, at int, repeated boolean"
 
 def _shared(texts: DataFrame, rank_texts) -> DataFrame:
     """Positions whose ranks several documents have. A task holds one bucket at a time."""
-    return pin(map_batches(texts, rank_texts, _BUNDLE).groupBy("bucket").applyInArrow(_compare, _FOUND))
+    return map_batches(texts, rank_texts, _BUNDLE).groupBy("bucket").applyInArrow(_compare, _FOUND)
+
 
+def _bytes(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.binary()).to_pylist()
 
-def _removed(size: int, around: np.ndarray | None, starts: np.ndarray | None) -> np.ndarray:
+
+def _removed(size: int, around: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """First and last bytes (exclusive) of the removed runs of one text, in turn."""
     edges = np.zeros(size + 1, np.int32)
-    if around is not None:
-        np.add.at(edges, np.maximum(around - REACH, 0), 1)
-        np.add.at(edges, np.minimum(around, size - LENGTH) + LENGTH, -1)
-    if starts is not None:
-        np.add.at(edges, starts, 1)
-        np.add.at(edges, starts + LENGTH, -1)
+    np.add.at(edges, np.maximum(around - REACH, 0), 1)
+    np.add.at(edges, np.minimum(around, size - LENGTH) + LENGTH, -1)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, starts + LENGTH, -1)
     return np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(edges) > 0, [0]))))
 
 
@@ -230,41 +286,28 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = (batch.column(i).to_numpy() for i in (0, 1))
-            rows = [(n, t) for n, t in enumerate(x.encode() for x in batch.column(2).to_pylist()) if len(t) >= LENGTH]
-            for first, part in _chunks([t for _, t in rows]):
-                own = np.array([n for n, _ in rows[first:first + len(part)]])
-                doc, at, rank, around = _Ranked(part).anchors()
-                yield from _bundles(buckets, "around", rank=rank, around=around, doc_id=ids[own[doc]], text_key=keys[own[doc]], at=at)
+            long = batch.filter(pc.greater_equal(pc.binary_length(batch.column(2)), LENGTH))
+            ids, keys = (long.column(i).to_numpy() for i in (0, 1))
+            for row, at, rank, around in _positions(_bytes(long.column(2)), lambda _, piece: _Ranked(piece).anchors()):
+                yield from _bundles(buckets, "around", rank=rank, around=around, doc_id=ids[row], text_key=keys[row], at=at)
 
-    near = _shared(texts.where(F.length("text") > 0), anchors)
+    near = pin(_shared(texts.where(F.length("text") > 0), anchors))
 
     def full_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach = np.arange(REACH + 1)
         for batch in batches:
-            ids, keys, texts, near_at = (c.to_pylist() for c in batch.columns)
-            for first, part in _chunks([t.encode() for t in texts]):
-                size = np.array([len(t) for t in part])
-                begin = np.cumsum(size) - size
-                count = [len(x) for x in near_at[first:first + len(part)]]
-                doc = np.repeat(np.arange(len(part)), count)
-                at = np.concatenate(near_at[first:first + len(part)]).astype(np.int64)[:, None] - reach
-                fits = (at >= 0) & (at <= (size[doc] - LENGTH)[:, None])
-                at = np.unique((at + begin[doc][:, None])[fits])
-                # Ranks are taken only of the bytes that these strings cover, moved together.
-                edges = np.zeros(int(size.sum()) + 1, np.int32)
-                edges[at] += 1
-                edges[at + LENGTH] -= 1
-                used = np.cumsum(edges[:-1]) > 0
-                data, moved = np.frombuffer(b"".join(part), np.uint8)[used], (np.cumsum(used) - 1)[at]
-                rank, other = (prefix_ranks(data, table)[1][moved] for table in (_BYTE_RANKS, _OTHER_BYTE_RANKS))
-                other = (other >> np.uint64(32)).astype(np.uint32)
-                doc = np.searchsorted(begin + size, at, side="right")
-                yield from _bundles(buckets, "other", rank=rank, other=other, doc_id=np.array(ids[first:first + len(part)])[doc],
-                                    text_key=np.array(keys[first:first + len(part)])[doc], at=at - begin[doc])
+            ids, keys = (batch.column(i).to_numpy() for i in (0, 1))
+
+            def strings(first: int, piece: list[bytes], opened: pa.Array = batch.column(3)) -> tuple[np.ndarray, ...]:
+                near_at = opened.slice(first, len(piece))
+                doc = np.repeat(np.arange(len(piece)), near_at.value_lengths().to_numpy())
+                return _strings(piece, doc, near_at.flatten().to_numpy().astype(np.int64))
+
+            for row, at, rank, other in _positions(_bytes(batch.column(2)), strings):
+                yield from _bundles(buckets, "other", rank=rank, other=other, doc_id=ids[row], text_key=keys[row], at=at)
 
     key = ["doc_id", "text_key"]
     unsettled = near.where("not repeated").groupBy(key).agg(F.collect_set("at").alias("open"))
+    # Not stored: as parts of one plan, this join and the last one share a single shuffle of the texts.
     strings = _shared(texts.join(unsettled, key).select(*key, "text", "open"), full_ranks)
     found = (near.where("repeated").select(*key, F.col("at").alias("around"), F.lit(None).cast("int").alias("start"))
              .unionByName(strings.where("repeated").select(*key, F.lit(None).cast("int").alias("around"), F.col("at").alias("start")))
@@ -274,10 +317,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, around, starts in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
-                data, edges = text.encode(), []
-                if around or starts:
-                    edges = _removed(len(data), np.array(around, np.int64), np.array(starts, np.int64)).tolist()
+            for data, around, starts in zip(_bytes(batch.column(1)), batch.column(2), batch.column(3)):
+                edges = []
+                if around.is_valid:
+                    edges = _removed(len(data), *(x.values.to_numpy().astype(np.int64) for x in (around, starts))).tolist()
                 bounds = [0, *edges, len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
                 rows.append((len(data), len(data) - len(kept), len(edges) // 2, kept))

@@ -4,9 +4,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -260,6 +262,26 @@ def test_strings_shared_by_most_documents(spark):
     assert {r.doc_id: bytes(r.kept) for r in substring_dedup.remove_repeated_strings(frame).collect()} == expected
 
 
+def test_ranking_a_chunk_takes_little_memory():
+    text = random.Random(12).randbytes(40_000)
+    texts = [text[n:] + text[:n] for n in range(100)]
+    tracemalloc.start()
+    (row, at, rank, _), = substring_dedup._positions(texts, lambda _, piece: substring_dedup._Ranked(piece).anchors())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * 4_000_000
+    assert row.max() == 99 and len(row) == len(at) == len(rank)
+
+
+def test_positions_travel_packed():
+    """Positions of nearby documents take less than two thirds of their plain size when compressed."""
+    rnd = np.random.default_rng(13)
+    at = np.sort(rnd.integers(0, 5_000, 3_000)).astype(np.int32)
+    packed = substring_dedup._packed(at)
+    assert (substring_dedup._unpacked(packed, np.int32) == at).all()
+    assert pa.compress(packed, "lz4_raw").size < len(packed) * 2 / 3
+
+
 def test_repeated_lines(spark):
     rnd = random.Random(8)
     lines = [f"line {n} {rnd.random()}" for n in range(60)]
