@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import types as T
 
+from starhouse.sources import delimited
 from starhouse.sources.delimited import load_delimited, read_csv_by_position, read_csv_inferred, write_csv, write_delimited
 from starhouse.sources.files import day_file_manifest, file_manifest
 from starhouse.sources.stored import replace_partitions, stored_table
@@ -73,3 +74,10 @@ def test_csv_with_found_types(spark, tmp_path):
     found = read_csv_inferred(spark, path)
     assert found.dtypes == [("n", "int"), ("x", "double"), ("t", "string")]
     assert sorted(tuple(r) for r in found.collect()) == [*rows[:4], (5, 7.0, None)]
+
+
+def test_csv_files_do_not_grow_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "ROWS_PER_FILE", 10)
+    write_csv(spark.range(0, 25, 1, 1), str(tmp_path / "c"))
+    assert len(list((tmp_path / "c").glob("part-*.csv"))) == 3
+    assert read_csv_inferred(spark, str(tmp_path / "c")).count() == 25
