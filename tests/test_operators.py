@@ -131,3 +131,13 @@ def test_broadcast_only_below_the_size_check(spark):
     unhinted = broadcast_if_small(small, max_bytes=1)
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in unhinted._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_same_multiset_reads_each_side_once(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (None, "y"), (2, None)], "n int, t string")
+    b = spark.createDataFrame([(1, "x"), (None, "y"), (3, None), (3, None)], "n int, t string")
+    found = Q.same_multiset(a, b)
+    assert tuple(found.first()) == (2, 2)
+    assert tuple(Q.same_multiset(a, a).first()) == (0, 0)
+    assert tuple(Q.same_multiset(a.limit(0), b.limit(0)).first()) == (0, 0)
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
