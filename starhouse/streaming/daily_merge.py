@@ -14,7 +14,9 @@ stored, so loading a file again, or finishing a run that stopped half way, adds
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.keys import dense_keys
@@ -35,6 +37,25 @@ def _next_keys(artists: DataFrame, songs: DataFrame) -> tuple[int, int]:
     return (1 if row["a"] is None else int(row["a"]) + 1), (1 if row["s"] is None else int(row["s"]) + 1)
 
 
+#: New rows that one task numbers; more are numbered by several.
+ROWS_IN_ONE_TASK = 50_000
+
+
+def _append_keyed(rows: DataFrame, key: str, order: list[Column], start: int, columns: list[str], path: str) -> int:
+    """Append new rows to a table, numbered from ``start`` in ``order``; returns how many there were."""
+    rows = rows.persist()
+    try:
+        count = rows.count()
+        if count > ROWS_IN_ONE_TASK:
+            dense_keys(rows, key, order, start=start).select(*columns).write.mode("append").parquet(path)
+        elif count:
+            number = F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1).cast("bigint")
+            rows.withColumn(key, number).select(*columns).write.mode("append").parquet(path)
+        return count
+    finally:
+        rows.unpersist()
+
+
 def catalogue_lookups(catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-name geography and per-pair best version of the catalogue, pinned once
     so that every day's merge reads them instead of re-aggregating the catalogue."""
@@ -50,32 +71,39 @@ def merge_day(spark: SparkSession, store: str, day_log: DataFrame, catalogue: Da
     file touches are read.
     """
     geo, vers = lookups or (music.artist_geography(catalogue), music.best_versions(catalogue))
-    # The day is read by every step below: stage it once as Parquet.
-    day_log = pin(day_log)
+    # The day is read by every step below.
+    day_log = day_log.persist()
+    try:
+        with ThreadPoolExecutor(2) as pool:  # these tables need none of the keys
+            others = [pool.submit(append_users, day_log, f"{store}/users"),
+                      pool.submit(append_new_rows, second_rows(day_log), SECOND_KEY, f"{store}/time")]
+            _merge_keyed(spark, store, day_log, geo, vers)
+            for other in others:
+                other.result()
+    finally:
+        day_log.unpersist()
+
+
+def _merge_keyed(spark: SparkSession, store: str, day_log: DataFrame, geo: DataFrame, vers: DataFrame) -> None:
+    """Append a day's new artists and songs with keys of their own, then its new plays."""
     plays = music.plays(day_log)
     artists_path, songs_path = f"{store}/artists", f"{store}/songs"
-
     artists, songs = stored_table(spark, artists_path, ARTISTS_SCHEMA), stored_table(spark, songs_path, SONGS_SCHEMA)
     next_artist, next_song = _next_keys(artists, songs)
     names = plays.where(F.col("artist").isNotNull()).select(F.col("artist").alias("name")).distinct()
     new_names = names.join(artists.select("name"), "name", "left_anti")
     new_artists = new_names.join(geo, new_names["name"] == geo["artist_name"], "left").drop("artist_name")
-    dense_keys(new_artists, "artist_id", [F.col("name").desc()], start=next_artist) \
-        .select(*ARTISTS_SCHEMA.names).write.mode("append").parquet(artists_path)
-    artists = stored_table(spark, artists_path, ARTISTS_SCHEMA)
+    if _append_keyed(new_artists, "artist_id", [F.col("name").desc()], next_artist, ARTISTS_SCHEMA.names, artists_path):
+        artists = stored_table(spark, artists_path, ARTISTS_SCHEMA)
 
     pairs = music.played_pairs(plays, artists)
     new_pairs = pairs.join(songs.select("title", "artist_id"), ["title", "artist_id"], "left_anti")
     new_songs = new_pairs.join(
         vers, (new_pairs["title"] == vers["title"]) & (new_pairs["artist"] == vers["artist_name"]), "left"
     ).select(new_pairs["title"], "artist_id", F.nullif(vers["year"], F.lit(0)).alias("year"), vers["duration"])
-    dense_keys(new_songs, "song_id", [F.col("title").asc(), F.col("artist_id").asc()],
-               start=next_song).select(*SONGS_SCHEMA.names) \
-        .write.mode("append").parquet(songs_path)
-    songs = stored_table(spark, songs_path, SONGS_SCHEMA)
+    if _append_keyed(new_songs, "song_id", [F.col("title").asc(), F.col("artist_id").asc()], next_song, SONGS_SCHEMA.names, songs_path):
+        songs = stored_table(spark, songs_path, SONGS_SCHEMA)
 
-    append_users(day_log, f"{store}/users")
-    append_new_rows(second_rows(day_log), SECOND_KEY, f"{store}/time")
     a = artists.select(F.col("name").alias("artist"), "artist_id")
     s = songs.select(F.col("title").alias("song"), "artist_id", "song_id")
     rows = songplay_rows(day_log).join(a, "artist", "left").join(s, ["song", "artist_id"], "left").select(*SONGPLAY_COLUMNS)

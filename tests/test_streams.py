@@ -2,6 +2,11 @@
 
 import datetime as dt
 
+import pytest
+
+from starhouse.plans.music_load import staged_log_from_table
+from starhouse.session import Tables
+from starhouse.streaming import daily_merge
 from starhouse.streaming import music_stream as S
 
 
@@ -16,3 +21,24 @@ def test_late_rows_are_stored_once(spark, tmp_path):
         S.append_new_rows(plays(spark, *batch), S.SONGPLAY_KEY, sink)
     stored = S.read_stored(spark, sink).collect()
     assert sorted((r.session_id, r.songplay_id, r.start_time.day) for r in stored) == [(1, 0, 10), (1, 1, 20), (2, 0, 4)]
+
+
+@pytest.mark.parametrize("rows_in_one_task", [0, 50_000])
+def test_merged_days_keep_their_keys(spark, sf001, tmp_path, monkeypatch, rows_in_one_task):
+    monkeypatch.setattr(daily_merge, "ROWS_IN_ONE_TASK", rows_in_one_task)
+    t, store = Tables(spark, sf001), tmp_path / "star"
+    log = staged_log_from_table(t.log_data)
+    first, second = log.where("ts < 1542000000000"), log.where("ts >= 1542000000000")
+
+    def merge(day):
+        daily_merge.merge_day(spark, str(store), day, t.song_data)
+        return {name: {r[key]: r for r in spark.read.parquet(f"{store}/{name}").collect()}
+                for name, key in (("artists", "artist_id"), ("songs", "song_id"))}
+
+    before, after = merge(first), merge(second)
+    for name in before:
+        assert before[name].items() <= after[name].items()
+        assert sorted(after[name]) == list(range(1, len(after[name]) + 1))
+    files = sorted(store.glob("[as]*s/*.parquet"))
+    assert merge(first) == after
+    assert sorted(store.glob("[as]*s/*.parquet")) == files  # nothing new, nothing written
