@@ -141,32 +141,34 @@ def _mark_overlaps(spans: DataFrame) -> DataFrame:
                          F.when(F.col("kind") == "address", F.col("on_address")).otherwise(F.col("on_number")).alias("confirmed"))
 
 
-def choose_candidates(candidates: DataFrame, sample_rows: int, precision: float, seed: int = 7) -> DataFrame | None:
+def choose_candidates(candidates: DataFrame, precision: float, seed: int = 7) -> DataFrame | None:
     """Candidates that boosted trees take for personal data though no fixed form confirms them.
 
-    The trees learn from at most ``sample_rows`` candidates to tell those that a fixed form
-    confirms from those that cannot be personal data. Possible ones without a confirmation
-    are what is looked for, so they count as neither. On a fifth of the sample, kept apart,
-    the threshold is set as low as ``precision`` allows. None if the sample has no example of
+    The trees learn to tell candidates that a fixed form confirms from those that cannot be
+    personal data, and every such candidate is an example. Possible ones without a confirmation
+    are what is looked for, so they count as neither. On a fifth of the examples, kept apart,
+    the threshold is set as low as ``precision`` allows. None if there is no example of
     one of the two classes or no threshold will do.
     """
     candidates = candidates.withColumn("possible", _possible(*map(F.col, ("kind", "match", "before", "after"))))
     by_hash = F.xxhash64("row", "start", "end", F.lit(seed))
-    sample = pin(_with_features(candidates.where("confirmed or not possible")).orderBy(by_hash).limit(sample_rows)
-                 .select(*FEATURES, F.col("confirmed").cast("double").alias("label"), (F.pmod(by_hash, F.lit(5)) == 0).alias("apart")))
-    classes = {(r.apart, r.label) for r in sample.select("apart", "label").distinct().collect()}
+    examples = pin(_with_features(candidates.where("confirmed or not possible"))
+                   .select(*FEATURES, F.col("confirmed").cast("double").alias("label"), (F.pmod(by_hash, F.lit(5)) == 0).alias("apart")))
+    classes = {(r.apart, r.label) for r in examples.select("apart", "label").distinct().collect()}
     if not {(False, 0.0), (False, 1.0), (True, 1.0)} <= classes:
         return None
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=seed).fit(assembler.transform(sample.where(~F.col("apart"))))
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=seed).fit(assembler.transform(examples.where(~F.col("apart"))))
 
     def scored(frame: DataFrame) -> DataFrame:
         return trees.transform(assembler.transform(frame)).withColumn("p", vector_to_array("probability")[1])
 
-    # The sample is bounded, so one window over it is too.
-    above = Window.orderBy(F.desc("p")).rangeBetween(Window.unboundedPreceding, 0)
-    threshold = (scored(sample.where("apart")).withColumn("right", F.avg("label").over(above))
-                 .where((F.col("right") >= precision) & (F.col("p") > 0.5)).agg(F.min("p")).first()[0])
+    # Counted by steps of the probability, so that one window over them is small.
+    steps = (scored(examples.where("apart")).where("p > 0.5").groupBy(F.floor(F.col("p") * 10_000).alias("step"))
+             .agg(F.min("p").alias("p"), F.sum("label").alias("right"), F.count("*").alias("n")))
+    above = Window.orderBy(F.desc("step"))
+    share = F.sum("right").over(above) / F.sum("n").over(above)
+    threshold = steps.withColumn("share", share).where(F.col("share") >= precision).agg(F.min("p")).first()[0]
     if threshold is None:
         return None
     kind = (F.when(F.col("kind") == "address", "email").when(F.col("octets") == 1, "ip")
@@ -180,7 +182,7 @@ def _listed(spans: Column) -> Column:
         ":", F.element_at(F.array(*[F.lit(k) for k in KINDS]), s["kind"]), s["start"], s["end"])), ",")
 
 
-def find_personal_data(docs: DataFrame, sample_rows: int = 20_000, precision: float = 0.98) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.98) -> DataFrame:
     """Find e-mail addresses, IP addresses, card numbers and phone numbers in whole texts.
 
     Returns one row per input row: ``doc_id``, the number of confirmed spans of each kind,
@@ -196,7 +198,7 @@ def find_personal_data(docs: DataFrame, sample_rows: int = 20_000, precision: fl
     base = F.col("kind").isin(KINDS)
     spans = pin(_mark_overlaps(spans.where(~base | _valid(F.col("kind"), F.col("match"))).withColumn("base", base)))
     fixed = spans.where("base").select("row", "kind", "start", "end", "base")
-    chosen = choose_candidates(spans.where("not base"), sample_rows, precision)
+    chosen = choose_candidates(spans.where("not base"), precision)
     every = fixed if chosen is None else fixed.unionByName(chosen.withColumn("base", F.lit(False)))
     rank = reduce(lambda c, k: c.when(F.col("kind") == k, KINDS.index(k) + 1), KINDS[1:], F.when(F.col("kind") == KINDS[0], 1))
     span = F.struct(rank.alias("kind"), F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"))

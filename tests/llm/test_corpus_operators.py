@@ -364,6 +364,17 @@ def test_loose_forms_are_found(spark):
     assert not any(found[1000 + n] for n in range(600))
 
 
+def test_trees_learn_from_every_example(spark, monkeypatch):
+    # Made up for this test: no number here belongs to anyone.
+    candidates = spark.range(40_000).selectExpr(
+        "id AS row", "0 AS start", "12 AS end", "'number' AS kind", "if(id % 2 = 0, '1 (234) 555-6789', '12') AS match",
+        "'call ' AS before", "'' AS after", "id % 2 = 0 AS confirmed", "id % 2 = 0 AS taken")
+    seen, fit = [], personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda trees, rows: seen.append(rows.count()) or fit(trees, rows))
+    personal_data.choose_candidates(candidates, precision=0.98)
+    assert 31_000 < seen[0] < 33_000  # all but the fifth that sets the threshold
+
+
 ODD = "doc_id long, text string, lang string, source string, n_chars long, n long, hash string, component string"
 
 
