@@ -19,8 +19,11 @@ def song_neighbours(plays: DataFrame, reach: int, most: int) -> DataFrame:
     following = Window.partitionBy("sessionId").orderBy("ts", "itemInSession").rowsBetween(1, reach)
     pairs = (plays.withColumn("others", F.collect_list("place").over(following))
              .select("place", F.explode("others").alias("other")).where("place <> other"))
-    both = pairs.unionByName(pairs.select(F.col("other").alias("place"), F.col("place").alias("other")))
-    counted = both.groupBy("place", "other").agg(F.count("*").alias("n"))
+    # Which of the two came first doesn't matter, so a pair is counted once and then read from both sides.
+    counted = (pairs.groupBy(F.least("place", "other").alias("low"), F.greatest("place", "other").alias("high")).agg(F.count("*").alias("n"))
+               .select("n", F.explode(F.array(F.struct(F.col("low").alias("place"), F.col("high").alias("other")),
+                                              F.struct(F.col("high").alias("place"), F.col("low").alias("other")))).alias("side"))
+               .select("side.*", "n"))
     nearest = Window.partitionBy("place").orderBy(F.desc("n"), "other")
     total = plays.groupBy("place").agg(F.count("*").alias("plays"))
     return (counted.withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= most)

@@ -136,3 +136,12 @@ def test_weekly_chart_matches_sql(spark, request, folder):
 def test_film_search_matches_sql(spark, request, folder):
     source = request.getfixturevalue(folder)
     assert_same_rows(film_search.search_films_job(spark, source), source, film_search.SEARCH_FILMS_SQL)
+
+
+def test_song_pairs_are_counted_once_for_both_songs(spark):
+    # Made-up plays: song 1 twice next to song 2, once next to song 3.
+    plays = spark.createDataFrame([(1, 0, 0, 1), (1, 1, 1, 2), (1, 2, 2, 1), (1, 3, 3, 3)],
+                                  "sessionId long, itemInSession int, ts long, place long")
+    near = recommendations.song_neighbours(plays, 1, 5)
+    assert "Union" not in near._jdf.queryExecution().toString()
+    assert sorted(map(tuple, near.collect())) == [(1, 2, 1.0), (1, 3, 0.5), (2, 1, 2.0), (3, 1, 1.0)]
