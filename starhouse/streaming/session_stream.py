@@ -39,9 +39,8 @@ def joined_parts(parts: DataFrame, gap_ms: int, within: list[str]) -> DataFrame:
 def day_sessions(events: DataFrame, gap_ms: int) -> DataFrame:
     """Sessions within each day of ``play_day``, joined hour by hour first, so that a listener with
     very many events is spread over tasks."""
-    moments = events.groupBy("user_id", "play_day", "ts").agg(F.count("*").alias("events"), F.sum("play").alias("plays")).select(
-        "user_id", "play_day", F.floor(F.col("ts") / HOUR_MS).alias("hour"), F.col("ts").alias("started"), F.col("ts").alias("ended"),
-        "events", "plays")
+    moments = events.select("user_id", "play_day", F.floor(F.col("ts") / HOUR_MS).alias("hour"), F.col("ts").alias("started"),
+                            F.col("ts").alias("ended"), F.lit(1).alias("events"), F.col("play").alias("plays"))
     hours = joined_parts(moments, gap_ms, ["user_id", "play_day", "hour"]).drop("hour")
     return joined_parts(hours, gap_ms, ["user_id", "play_day"])
 
